@@ -63,7 +63,7 @@ def cursor_date(text: Column | str) -> Column:
     mon = F.regexp_extract(t, _CURSOR_PATTERN, 2)
     yy = F.regexp_extract(t, _CURSOR_PATTERN, 3)
     return F.try_to_date(
-        F.concat_ws("-", day, F.initcap(mon), F.concat(F.lit("20"), yy)), F.lit("d-MMM-yyyy")
+        F.concat_ws("-", day, F.initcap(mon), F.concat(F.lit("20"), yy)), "d-MMM-yyyy"
     )
 
 
