@@ -18,7 +18,7 @@ from tillsync.operators.numbering import consecutive_numbers
 def group_sites_by_cursor(cursors: DataFrame) -> DataFrame:
     """Sites grouped by the date they are loaded up to, codes joined with commas."""
     return cursors.groupBy("final_date").agg(
-        F.listagg("site_code", ",").alias("site_codes"),
+        F.expr("listagg(site_code, ',') WITHIN GROUP (ORDER BY site_code)").alias("site_codes"),
         F.count(F.lit(1)).alias("site_count"),
     )
 

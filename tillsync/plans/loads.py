@@ -28,13 +28,28 @@ from tillsync.plans.warehouse import Warehouse, fresh_warehouse
 from tillsync.sinks import archive, csv, keyed, loadlog
 from tillsync.sinks.keyed import key_bucket
 from tillsync.sources import landed
-from tillsync.sources.tables import read_table
+from tillsync.plans.reference_sql import BILL_DAY
+from tillsync.sources.tables import POS_LINE_COLUMNS, read_table
 
 SALES_COLUMNS = ["id", "load_day"] + [n for n, _ in payload.SALES_FIELDS] + ["savings", "tagged"]
 COLLECTION_COLUMNS = ["id", "load_day"] + [n for n, _ in payload.COLLECTION_FIELDS] + ["billyear", "tagged"]
 RESPONSE_COLUMNS = ["response_id", "dataset", "kind", "start_date", "end_date", "request_offset",
                     "offset_value", "http_status", "received_at", "reason", "row_count"]
 
+# Line-table rows of the sales cursor day (the day read from the source cursor).
+LOAD_INCREMENTAL_BY_DATE_SQL = f"""
+WITH c AS (SELECT CAST(strptime(final_date, '%d-%b-%y') AS DATE) AS d FROM sync_state WHERE dataset = 'sales')
+SELECT {", ".join(POS_LINE_COLUMNS)}, bill_day AS load_day
+FROM (SELECT *, {BILL_DAY} AS bill_day FROM pos_lines)
+WHERE bill_day >= (SELECT d FROM c) AND bill_day < (SELECT d FROM c) + 1
+"""
+
+# Item rows after the stored items offset, with the new offset.
+LOAD_INCREMENTAL_BY_OFFSET_SQL = """
+WITH o AS (SELECT coalesce(max(last_offset), 0) AS o FROM sync_state WHERE dataset = 'items')
+SELECT *, max(row_offset) OVER () AS new_offset FROM item_catalog WHERE row_offset > (SELECT o FROM o)
+"""
+
 
 @dataclass
 class LoadResult:
@@ -128,6 +143,13 @@ def collections_batch(opened: DataFrame) -> DataFrame:
     return shape.add_row_id(rows.select(*COLLECTION_COLUMNS[1:])).select(*COLLECTION_COLUMNS)
 
 
+def sales_batch_schema(spark: SparkSession) -> str:
+    """DDL of the sales store rows."""
+    types = dict(payload.SALES_FIELDS)
+    return ", ".join(["id string", "load_day date"] + [f"{n} {types[n]}" for n in SALES_COLUMNS[2:-2]]
+                     + ["savings double", "tagged string"])
+
+
 def bill_detail_documents(batch: DataFrame) -> DataFrame:
     """One bill-detail document per bill and load day, with a stable document id."""
     picked = bills.least_per_group(bills.with_bill_time(batch), ["load_day", "ts", "billno", "admsite_code"])
@@ -406,15 +428,82 @@ def replay_sales_days(spark: SparkSession, tables_dir: str, first: tuple | None
     return read_sales_store(spark, wh)
 
 
-def fan_out(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
-    """Send the sales batch at the cursor day to store, indexes and archive; count each read-back."""
+def fan_out(spark: SparkSession, tables_dir: str, start=None, end=None, secret: str | None = None,
+            store: bool = True, index: bool = True) -> DataFrame:
+    """Send a sales batch (default: every landed day) to store, indexes and archive.
+
+    ``store`` and ``index`` switch those sinks; the archive is always
+    written.  Returns the row count read back from each sink.
+    """
     wh = fresh_warehouse(spark, "fan_out")
-    batch = load_days(spark, tables_dir, wh, "sales", None, None, secret).rows
+    wh.store, wh.index = store, index
+    if start is None or end is None:
+        start, end = landed_day_span(spark, tables_dir, "sales")
+    batch = load_days(spark, tables_dir, wh, "sales", start, end, secret).rows
     store = keyed.read_table(spark, wh.target("store", "sales"))
     lines = keyed.read_table(spark, wh.target("index", "sales_lines", "json"))
     details = keyed.read_table(spark, wh.target("index", "bill_details", "json"))
-    archive_schema = batch.drop("savings", "tagged").schema.add("year", "integer").add("month", "integer").add("day", "integer")
+    archive_schema = csv.extended(batch.drop("savings", "tagged").schema, [("year", "int"), ("month", "int"), ("day", "int")])
     archived = csv.read_exact(spark, wh.path("archive", "sales"), archive_schema)
     parts = [("store", store), ("line_index", lines), ("bill_detail_index", details), ("archive", archived)]
     counts = [(name, df.count() if df is not None else 0) for name, df in parts]
     return spark.createDataFrame(counts, "sink string, rows bigint")
+
+
+# ----------------------------------------------------------------------------- table sources
+
+def load_incremental_by_date(spark: SparkSession, tables_dir: str, start=None, end=None,
+                             wh: Warehouse | None = None) -> DataFrame:
+    """Load line-table rows whose bill day is in [start, end) (default: the cursor day).
+
+    The rows land in the warehouse's line table, replacing their days; then
+    every day of the range is logged with its row count (empty days as 0),
+    which moves the cursor to the range end.  A backfill never moves it back.
+    """
+    from tillsync.sources import extract
+
+    wh = wh or fresh_warehouse(spark, "load_incremental_by_date")
+    start, end = _resolve_days(spark, tables_dir, wh, "sales", start, end)
+    run_id = uuid.uuid4().hex
+    lines = read_table(spark, tables_dir, "pos_lines")
+    rows = extract.extract_date_range(lines, start, end).withColumnRenamed("slice_start", "load_day").drop(
+        "slice_end")
+    batch = _stage(rows, wh, "sales_lines", run_id)
+    (batch.write.option("partitionOverwriteMode", "dynamic").partitionBy("load_day").mode("overwrite")
+     .parquet(wh.path("store", "sales_lines")))
+    per_day = _day_counts(spark, batch, start, end)
+    loadlog.append_log(per_day.select(F.lit("sales").alias("dataset"), "start_date", "end_date",
+                                      F.col("count").alias("row_count")), wh.root, run_id)
+    return batch
+
+
+def load_incremental_by_offset(spark: SparkSession, tables_dir: str, offset: int | None = None,
+                               wh: Warehouse | None = None) -> DataFrame:
+    """Load item master rows after the offset (given, else stored, else 0).
+
+    Rows are upserted into the item store keyed by itemcode, then one log
+    entry (start offset, new offset) moves the cursor.  Nothing returned
+    leaves the cursor where it was.
+    """
+    from tillsync.sources import extract
+
+    wh = wh or fresh_warehouse(spark, "load_incremental_by_offset")
+    if offset is None:
+        offset = loadlog.offset_cursor(spark, read_table(spark, tables_dir, "sync_state"), wh.root, "items")
+    run_id = uuid.uuid4().hex
+    items = read_table(spark, tables_dir, "item_catalog")
+    batch = _stage(extract.extract_after_offset(items, offset, next_col="new_offset"), wh, "items", run_id)
+    keyed.write_to(batch.drop("new_offset").withColumn("key_bucket", key_bucket(["itemcode"])),
+                   wh.target("store", "items"), ["itemcode"], "key_bucket")
+    entry = batch.agg(F.max("new_offset").alias("last_offset"), F.count(F.lit(1)).alias("row_count")).filter(
+        F.col("last_offset").isNotNull())
+    loadlog.append_log(entry.select(F.lit("items").alias("dataset"), F.lit(offset).alias("start_offset"),
+                                    "last_offset", "row_count"), wh.root, run_id)
+    return batch
+
+
+def advance_site_cursors(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Site cursors after a catch-up over every kept site response, read back."""
+    wh = fresh_warehouse(spark, "advance_site_cursors")
+    load_site_catch_up(spark, tables_dir, wh, None, secret)
+    return keyed.read_table(spark, wh.target("cursors", "sites")).select("id", "site_code", "final_date")

@@ -19,6 +19,17 @@ ITEM_COLUMN_MAP = {
     "category2": "cat2",
 }
 
+# Members reduced to code, card and offset, a null card written N/A.
+FILL_NULL_STRINGS_SQL = "SELECT code, coalesce(lpcardno, 'N/A') AS lpcardno, row_offset FROM loyalty_members"
+
+# Members after offset 0, each with the greatest offset returned.
+EXTRACT_AFTER_OFFSET_SQL = ("SELECT *, max(row_offset) OVER () AS next_offset FROM loyalty_members "
+                            "WHERE row_offset > 0")
+
+# Item master columns under their loaded names.
+RENAME_BY_MAPPING_SQL = ("SELECT itemcode AS icode, grp_division AS division, grp_section AS section, "
+                         "grp_department AS department, category1 AS cat1, category2 AS cat2 FROM item_catalog")
+
 
 def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "loyalty_members")

@@ -34,3 +34,10 @@ def read_exact(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         if isinstance(f.dataType, StringType) else F.col(f.name)
         for f in df.schema.fields
     ])
+
+
+def extended(schema: StructType, extra: list[tuple[str, str]]) -> StructType:
+    """A copy of ``schema`` with extra (name, type) fields; the original is untouched."""
+    from pyspark.sql.types import StructField, _parse_datatype_string
+
+    return StructType(list(schema.fields) + [StructField(n, _parse_datatype_string(t), True) for n, t in extra])
