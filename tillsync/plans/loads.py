@@ -167,7 +167,7 @@ def fan_out_sales(batch: DataFrame, wh: Warehouse) -> None:
         keyed.write_to(lines, wh.target("index", "sales_lines", "json"), ["doc_id"], "load_day")
         keyed.write_to(bill_detail_documents(batch), wh.target("index", "bill_details", "json"), ["doc_id"],
                        "load_day")
-    base = batch.drop("savings", "tagged")
+    base = batch.drop("savings", "tagged").filter(F.col("load_day").isNotNull())
     archive.archive_daily_csv(base, wh.path("archive", "sales"), "load_day", keep_day_col=True)
 
 
@@ -178,16 +178,25 @@ def fan_out_collections(batch: DataFrame, wh: Warehouse) -> None:
         docs = derive.parse_bill_timestamp(shape.drop_storage_columns(batch.withColumnRenamed("id", "doc_id"),
                                                                       ["createdon", "billyear"]))
         keyed.write_to(docs, wh.target("index", "collections", "json"), ["doc_id"], "load_day")
-    base = batch.drop("billyear", "tagged")
+    base = batch.drop("billyear", "tagged").filter(F.col("load_day").isNotNull())
     archive.archive_daily_csv(base, wh.path("archive", "collections"), "load_day", keep_day_col=True)
 
 
 def load_days(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str = "sales", start=None,
-              end=None, secret: str | None = None) -> LoadResult:
-    """Load a fact dataset for [start, end) (default: the day at its cursor)."""
-    start, end = _resolve_days(spark, tables_dir, wh, dataset, start, end)
+              end=None, secret: str | None = None, every_day: bool = False) -> LoadResult:
+    """Load a fact dataset for [start, end) (default: the day at its cursor).
+
+    With ``every_day`` the load takes every landed response of the dataset,
+    without date limits (a response without a day included); the audit and
+    the log then cover the landed span.
+    """
+    if every_day:
+        start, end = landed_day_span(spark, tables_dir, dataset)
+        in_range = None
+    else:
+        start, end = _resolve_days(spark, tables_dir, wh, dataset, start, end)
+        in_range = (F.col("start_date") >= F.lit(start)) & (F.col("start_date") < F.lit(end))
     run_id = uuid.uuid4().hex
-    in_range = (F.col("start_date") >= F.lit(start)) & (F.col("start_date") < F.lit(end))
     opened = _open(spark, tables_dir, secret, dataset, "day", in_range)
     make = sales_batch if dataset == "sales" else collections_batch
     batch = _stage(make(opened), wh, dataset, run_id)
@@ -213,13 +222,18 @@ def load_days(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
 # ----------------------------------------------------------------------------- dimensions
 
 def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str,
-               from_offset: int | None = None, secret: str | None = None) -> LoadResult:
-    """Load the accepted offset pages of a dimension dataset after an offset."""
+               from_offset: int | None = None, secret: str | None = None, every_page: bool = False) -> LoadResult:
+    """Load the accepted offset pages of a dimension dataset after an offset.
+
+    With ``every_page`` every landed page of the dataset is judged, those
+    without a request offset included (they are never accepted).
+    """
     if from_offset is None:
         state = read_table(spark, tables_dir, "sync_state")
         from_offset = loadlog.offset_cursor(spark, state, wh.root, dataset)
     run_id = uuid.uuid4().hex
-    opened = _open(spark, tables_dir, secret, dataset, "offset", F.col("request_offset") >= F.lit(from_offset))
+    where = None if every_page else F.col("request_offset") >= F.lit(from_offset)
+    opened = _open(spark, tables_dir, secret, dataset, "offset", where)
     accepted = opened.filter(pages.page_accepted())
     if dataset == "customers":
         rows = shape.keep_columns(payload_rows.record_rows(accepted, payload.CUSTOMER_FIELDS))
@@ -365,13 +379,11 @@ def nightly_sync_all(spark: SparkSession, tables_dir: str, secret: str | None =
     results: list[LoadResult] = []
     failures: list[tuple[str, str]] = []
     jobs = [
-        ("sales", lambda: load_days(spark, tables_dir, wh, "sales", *landed_day_span(spark, tables_dir, "sales"),
-                                    secret)),
-        ("collections", lambda: load_days(spark, tables_dir, wh, "collections",
-                                          *landed_day_span(spark, tables_dir, "collections"), secret)),
-        ("customers", lambda: load_pages(spark, tables_dir, wh, "customers", 0, secret)),
-        ("sites", lambda: load_pages(spark, tables_dir, wh, "sites", 0, secret)),
-        ("items", lambda: load_pages(spark, tables_dir, wh, "items", 0, secret)),
+        ("sales", lambda: load_days(spark, tables_dir, wh, "sales", secret=secret, every_day=True)),
+        ("collections", lambda: load_days(spark, tables_dir, wh, "collections", secret=secret, every_day=True)),
+        ("customers", lambda: load_pages(spark, tables_dir, wh, "customers", 0, secret, every_page=True)),
+        ("sites", lambda: load_pages(spark, tables_dir, wh, "sites", 0, secret, every_page=True)),
+        ("items", lambda: load_pages(spark, tables_dir, wh, "items", 0, secret, every_page=True)),
         ("site_sales", lambda: load_site_catch_up(spark, tables_dir, wh, AS_OF, secret)),
     ]
     for name, job in jobs:
@@ -386,6 +398,11 @@ def nightly_sync_all(spark: SparkSession, tables_dir: str, secret: str | None =
     for r in results:
         judged = judged.unionByName(r.responses.select("response_id", "dataset", "accepted",
                                                        F.col("rows_loaded").cast("bigint")))
+    # Every landed response counts: one that no load took (outside a load's
+    # window, or of a failed load) is rejected.
+    every = landed.read_landed(spark, tables_dir).select("response_id", "dataset").distinct()
+    judged = every.join(judged, ["response_id", "dataset"], "left").withColumn(
+        "accepted", F.coalesce("accepted", F.lit(False)))
     return judged.groupBy("dataset").agg(
         F.count_if("accepted").alias("accepted"),
         F.count_if(~F.col("accepted")).alias("rejected"),
@@ -400,7 +417,7 @@ def read_sales_store(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def merge_overlapping_sales_loads(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """The sales store after the daily load and the site catch-up both wrote it."""
     wh = fresh_warehouse(spark, "merge_overlapping_sales_loads")
-    load_days(spark, tables_dir, wh, "sales", *landed_day_span(spark, tables_dir, "sales"), secret)
+    load_days(spark, tables_dir, wh, "sales", secret=secret, every_day=True)
     load_site_catch_up(spark, tables_dir, wh, None, secret)
     return read_sales_store(spark, wh)
 
@@ -437,9 +454,8 @@ def fan_out(spark: SparkSession, tables_dir: str, start=None, end=None, secret:
     """
     wh = fresh_warehouse(spark, "fan_out")
     wh.store, wh.index = store, index
-    if start is None or end is None:
-        start, end = landed_day_span(spark, tables_dir, "sales")
-    batch = load_days(spark, tables_dir, wh, "sales", start, end, secret).rows
+    every = start is None or end is None
+    batch = load_days(spark, tables_dir, wh, "sales", start, end, secret, every_day=every).rows
     store = keyed.read_table(spark, wh.target("store", "sales"))
     lines = keyed.read_table(spark, wh.target("index", "sales_lines", "json"))
     details = keyed.read_table(spark, wh.target("index", "bill_details", "json"))
