@@ -17,11 +17,12 @@ def archive_daily_csv(df: DataFrame, root: str, day_col: str, keep_day_col: bool
     one file, and dynamic partition overwrite replaces exactly the days
     present in ``df``: writing a day again replaces it, other days stay.
     """
-    day = F.col(day_col)
-    out = df.withColumn("year", F.year(day)).withColumn("month", F.month(day)).withColumn(
-        "day", F.dayofmonth(day))
+    out = df.withColumn("__archive_day", F.col(day_col))
     if not keep_day_col:
         out = out.drop(day_col)
+    day = F.col("__archive_day")
+    out = (out.withColumn("year", F.year(day)).withColumn("month", F.month(day))
+           .withColumn("day", F.dayofmonth(day)).drop("__archive_day"))
     (out.repartition("year", "month", "day").write.options(**CSV_OPTIONS)
      .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day")
      .mode("overwrite").csv(root))

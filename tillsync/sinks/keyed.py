@@ -67,6 +67,8 @@ def upsert(df: DataFrame, target: Target, key: Sequence[str], partition_by: str,
     """Insert or replace rows by key in a partitioned file table (see module doc)."""
     spark = df.sparkSession
     incoming = one_per_key(df, key, order_by)
+    if incoming.isEmpty():
+        return
     existing = read_table(spark, target) if paths.exists(spark, target.path) else None
     writer_opts = dict(target.options)
     if existing is None:
@@ -83,7 +85,7 @@ def upsert(df: DataFrame, target: Target, key: Sequence[str], partition_by: str,
     merged = kept.unionByName(incoming.select(*existing.columns))
     staging = posixpath.join(target.path + "_staging", uuid.uuid4().hex)
     merged.write.format(target.format).options(**writer_opts).partitionBy(partition_by).save(staging)
-    staged = spark.read.format(target.format).options(**target.options).load(staging)
+    staged = spark.read.format(target.format).options(**target.options).schema(merged.schema).load(staging)
     (staged.select(*existing.columns).write.format(target.format)
      .options(**writer_opts).option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).mode("overwrite").save(target.path))
