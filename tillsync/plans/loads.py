@@ -84,7 +84,7 @@ def _open(spark, tables_dir, secret, dataset=None, kind=None, where=None) -> Dat
 def _write_rejects(wh: Warehouse, rejected: DataFrame, run_id: str) -> None:
     out = rejected.select("response_id", "dataset", "kind", "start_date", "request_offset", "received_at",
                           "reason").withColumn("run_id", F.lit(run_id))
-    keyed.write_to(out, wh.target("rejects", "responses"), ["response_id"], "dataset")
+    keyed.write_to(out, wh.target("rejects", "responses"), ["response_id"], "dataset", unique_keys=True)
 
 
 def _day_counts(spark: SparkSession, rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -161,23 +161,25 @@ def bill_detail_documents(batch: DataFrame) -> DataFrame:
 def fan_out_sales(batch: DataFrame, wh: Warehouse) -> None:
     """Send a sales batch to the store, the line and bill-detail indexes and the archive."""
     if wh.store:
-        keyed.write_to(batch, wh.target("store", "sales"), ["id"], "load_day")
+        keyed.write_to(batch, wh.target("store", "sales"), ["id"], "load_day", unique_keys=True)
     if wh.index:
         lines = derive.parse_bill_timestamp(derive.add_day_key(batch)).withColumnRenamed("id", "doc_id")
-        keyed.write_to(lines, wh.target("index", "sales_lines", "json"), ["doc_id"], "load_day")
+        keyed.write_to(lines, wh.target("index", "sales_lines", "json"), ["doc_id"], "load_day",
+                       unique_keys=True)
         keyed.write_to(bill_detail_documents(batch), wh.target("index", "bill_details", "json"), ["doc_id"],
-                       "load_day")
+                       "load_day", unique_keys=True)
     base = batch.drop("savings", "tagged").filter(F.col("load_day").isNotNull())
     archive.archive_daily_csv(base, wh.path("archive", "sales"), "load_day", keep_day_col=True)
 
 
 def fan_out_collections(batch: DataFrame, wh: Warehouse) -> None:
     if wh.store:
-        keyed.write_to(batch, wh.target("store", "collections"), ["id"], "load_day")
+        keyed.write_to(batch, wh.target("store", "collections"), ["id"], "load_day", unique_keys=True)
     if wh.index:
         docs = derive.parse_bill_timestamp(shape.drop_storage_columns(batch.withColumnRenamed("id", "doc_id"),
                                                                       ["createdon", "billyear"]))
-        keyed.write_to(docs, wh.target("index", "collections", "json"), ["doc_id"], "load_day")
+        keyed.write_to(docs, wh.target("index", "collections", "json"), ["doc_id"], "load_day",
+                       unique_keys=True)
     base = batch.drop("billyear", "tagged").filter(F.col("load_day").isNotNull())
     archive.archive_daily_csv(base, wh.path("archive", "collections"), "load_day", keep_day_col=True)
 
@@ -309,7 +311,7 @@ def load_site_catch_up(spark: SparkSession, tables_dir: str, wh: Warehouse, as_o
         wh, "site_sales_responses", run_id)
     opened.unpersist()
     if wh.store:
-        keyed.write_to(batch, wh.target("store", "sales"), ["id"], "load_day")
+        keyed.write_to(batch, wh.target("store", "sales"), ["id"], "load_day", unique_keys=True)
     per_day = batch.groupBy(F.col("load_day").alias("start_date")).agg(
         F.count(F.lit(1)).alias("count")).withColumn("end_date", F.date_add("start_date", 1))
     _write_day_audit(wh, "site_sales", per_day)

@@ -55,6 +55,17 @@ def one_per_key(df: DataFrame, key: Sequence[str], order_by: str | None = None)
     return df.withColumn("__last", F.row_number().over(w)).filter(F.col("__last") == 1).drop("__last")
 
 
+def clustered(df: DataFrame, partition_by: str) -> DataFrame:
+    """Cluster rows by their table partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution merge small output
+    partitions and split a hot partition value over several tasks, so a
+    write makes few files per table partition without a single task
+    carrying a skewed day or bucket.
+    """
+    return df.hint("rebalance", partition_by)
+
+
 def read_table(spark: SparkSession, target: Target) -> DataFrame | None:
     try:
         return spark.read.format(target.format).options(**target.options).load(target.path)
@@ -63,16 +74,20 @@ def read_table(spark: SparkSession, target: Target) -> DataFrame | None:
 
 
 def upsert(df: DataFrame, target: Target, key: Sequence[str], partition_by: str,
-           order_by: str | None = None) -> None:
-    """Insert or replace rows by key in a partitioned file table (see module doc)."""
+           order_by: str | None = None, unique_keys: bool = False) -> None:
+    """Insert or replace rows by key in a partitioned file table (see module doc).
+
+    ``unique_keys`` tells that the incoming keys are already unique (content
+    ids, document ids), which saves the shuffle that reduces them.
+    """
     spark = df.sparkSession
-    incoming = one_per_key(df, key, order_by)
+    incoming = df if unique_keys else one_per_key(df, key, order_by)
     if incoming.isEmpty():
         return
     existing = read_table(spark, target) if paths.exists(spark, target.path) else None
     writer_opts = dict(target.options)
     if existing is None:
-        (incoming.write.format(target.format).options(**writer_opts)
+        (clustered(incoming, partition_by).write.format(target.format).options(**writer_opts)
          .partitionBy(partition_by).mode("overwrite").save(target.path))
         return
     # Partition values are table metadata (days or buckets), few by nature;
@@ -84,19 +99,20 @@ def upsert(df: DataFrame, target: Target, key: Sequence[str], partition_by: str,
     kept = existing.filter(in_touched).join(incoming.select(*key), list(key), "left_anti")
     merged = kept.unionByName(incoming.select(*existing.columns))
     staging = posixpath.join(target.path + "_staging", uuid.uuid4().hex)
-    merged.write.format(target.format).options(**writer_opts).partitionBy(partition_by).save(staging)
+    clustered(merged, partition_by).write.format(target.format).options(**writer_opts).partitionBy(
+        partition_by).save(staging)
     staged = spark.read.format(target.format).options(**target.options).schema(merged.schema).load(staging)
-    (staged.select(*existing.columns).write.format(target.format)
+    (clustered(staged.select(*existing.columns), partition_by).write.format(target.format)
      .options(**writer_opts).option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).mode("overwrite").save(target.path))
     paths.remove_own_folder(spark, staging)
 
 
 def write_to(df: DataFrame, target: Target, key: Sequence[str], partition_by: str,
-             order_by: str | None = None) -> None:
+             order_by: str | None = None, unique_keys: bool = False) -> None:
     """Upsert into a file table, or append through a connector that upserts by key."""
     if target.format in FILE_FORMATS:
-        upsert(df, target, key, partition_by, order_by)
+        upsert(df, target, key, partition_by, order_by, unique_keys)
     else:
-        one_per_key(df, key, order_by).write.format(target.format).options(**target.options).mode(
+        (df if unique_keys else one_per_key(df, key, order_by)).write.format(target.format).options(**target.options).mode(
             "append").save(target.path or None)
