@@ -15,7 +15,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +74,18 @@ def _stage(df: DataFrame, wh: Warehouse, *parts: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _open(spark, tables_dir, secret, dataset=None, kind=None, where=None) -> DataFrame:
-    """Opened responses without their sealed bodies, kept for the batch's several uses."""
+def _open(spark, tables_dir, wh: Warehouse, run_id: str, secret, dataset=None, kind=None, where=None,
+          extra: dict | None = None) -> DataFrame:
+    """Open the batch's responses once and stage them without their sealed bodies.
+
+    Every later step (rows, judgements, rejects) reads the staged copy, so
+    payloads are decrypted once, only the needed columns are read back, and a
+    lost executor recomputes from the staged table instead of the landing.
+    """
     opened = landed.landed(spark, tables_dir, _secret(spark, secret), dataset, kind, where)
-    return opened.drop("body", "plaintext").persist(StorageLevel.MEMORY_AND_DISK)
+    for name, expr in (extra or {}).items():
+        opened = opened.withColumn(name, expr(opened))
+    return _stage(opened.drop("body", "plaintext"), wh, f"{dataset or kind}_opened", run_id)
 
 
 def _write_rejects(wh: Warehouse, rejected: DataFrame, run_id: str) -> None:
@@ -199,11 +206,10 @@ def load_days(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
         start, end = _resolve_days(spark, tables_dir, wh, dataset, start, end)
         in_range = (F.col("start_date") >= F.lit(start)) & (F.col("start_date") < F.lit(end))
     run_id = uuid.uuid4().hex
-    opened = _open(spark, tables_dir, secret, dataset, "day", in_range)
+    opened = _open(spark, tables_dir, wh, run_id, secret, dataset, "day", in_range)
     make = sales_batch if dataset == "sales" else collections_batch
     batch = _stage(make(opened), wh, dataset, run_id)
-    responses = _stage(opened.select(*RESPONSE_COLUMNS), wh, f"{dataset}_responses", run_id)
-    opened.unpersist()
+    responses = opened.select(*RESPONSE_COLUMNS)
     (fan_out_sales if dataset == "sales" else fan_out_collections)(batch, wh)
     per_day = _day_counts(spark, batch, start, end).persist()
     _write_day_audit(wh, dataset, per_day)
@@ -235,7 +241,7 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
         from_offset = loadlog.offset_cursor(spark, state, wh.root, dataset)
     run_id = uuid.uuid4().hex
     where = None if every_page else F.col("request_offset") >= F.lit(from_offset)
-    opened = _open(spark, tables_dir, secret, dataset, "offset", where)
+    opened = _open(spark, tables_dir, wh, run_id, secret, dataset, "offset", where)
     accepted = opened.filter(pages.page_accepted())
     if dataset == "customers":
         rows = shape.keep_columns(payload_rows.record_rows(accepted, payload.CUSTOMER_FIELDS))
@@ -252,9 +258,7 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
         store, key = batch, ["icode"]
     else:
         raise ValueError(f"unknown dimension dataset {dataset!r}")
-    responses = _stage(opened.select(*RESPONSE_COLUMNS, pages.page_accepted().alias("accepted")), wh,
-                       f"{dataset}_responses", run_id)
-    opened.unpersist()
+    responses = opened.select(*RESPONSE_COLUMNS, pages.page_accepted().alias("accepted"))
     if wh.store:
         keyed.write_to(store.withColumn("key_bucket", key_bucket(key)), wh.target("store", dataset), key,
                        "key_bucket")
@@ -294,9 +298,8 @@ def load_site_catch_up(spark: SparkSession, tables_dir: str, wh: Warehouse, as_o
     """Load lagging sites' sales from kept site responses; move present sites' cursors."""
     run_id = uuid.uuid4().hex
     where = F.col("start_date") < F.lit(as_of) if as_of is not None else None
-    opened = landed.landed(spark, tables_dir, _secret(spark, secret), kind="site", where=where)
-    opened = opened.withColumn("kept", landed.site_presence(opened)).drop("body", "plaintext").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    opened = _open(spark, tables_dir, wh, run_id, secret, kind="site", where=where,
+                   extra={"kept": landed.site_presence})
     kept = opened.filter(F.col("reason").isNull() & F.col("kept"))
     rows = payload_rows.site_sales_rows(kept)
     batch = _stage(sales_batch(kept, rows), wh, "site_sales", run_id)
@@ -305,11 +308,8 @@ def load_site_catch_up(spark: SparkSession, tables_dir: str, wh: Warehouse, as_o
                                                        F.col("start_date").alias("day")).distinct(),
         wh, "site_sales_reported", run_id)
     counts = rows.groupBy("response_id").agg(F.count(F.lit(1)).alias("__n"))
-    responses = _stage(
-        opened.join(counts, "response_id", "left").select(
-            *RESPONSE_COLUMNS, "kept", F.coalesce("__n", F.lit(0)).alias("result_rows")),
-        wh, "site_sales_responses", run_id)
-    opened.unpersist()
+    responses = opened.join(counts, "response_id", "left").select(
+        *RESPONSE_COLUMNS, "kept", F.coalesce("__n", F.lit(0)).alias("result_rows"))
     if wh.store:
         keyed.write_to(batch, wh.target("store", "sales"), ["id"], "load_day", unique_keys=True)
     per_day = batch.groupBy(F.col("load_day").alias("start_date")).agg(

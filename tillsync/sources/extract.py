@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsync.functions import dates
+from tillsync.functions.evaluate import once
 from tillsync.operators.joins import small_side
 
 
@@ -33,11 +34,9 @@ def extract_date_range(lines: DataFrame, start, end) -> DataFrame:
     if start >= end:
         return lines.limit(0).withColumn("slice_start", F.lit(None).cast("date")).withColumn(
             "slice_end", F.lit(None).cast("date"))
-    day = dates.bill_day("billdate")
+    candidates = once(lines.filter(bill_day_prefilter(start, end)), slice_start=dates.bill_day("billdate"))
     return (
-        lines.filter(bill_day_prefilter(start, end))
-        .withColumn("slice_start", day)
-        .filter((F.col("slice_start") >= F.lit(start)) & (F.col("slice_start") < F.lit(end)))
+        candidates.filter((F.col("slice_start") >= F.lit(start)) & (F.col("slice_start") < F.lit(end)))
         .withColumn("slice_end", F.date_add("slice_start", 1))
     )
 
@@ -65,7 +64,7 @@ def extract_site_days(lines: DataFrame, backlog: DataFrame, day_col: str = "load
         return lines.limit(0).withColumn(day_col, F.lit(None).cast("date"))
     keys = backlog.select(F.col("site_code").alias("__site"), F.col("day").alias("__day")).distinct()
     far = dt.date(9999, 12, 31)
-    candidates = lines.filter(bill_day_prefilter(first, far)).withColumn(day_col, dates.bill_day("billdate"))
+    candidates = once(lines.filter(bill_day_prefilter(first, far)), **{day_col: dates.bill_day("billdate")})
     side = small_side(keys)
     cond = (candidates["admsite_code"].cast("string") == side["__site"]) & (candidates[day_col] == side["__day"])
     return candidates.join(side, cond, "left_semi")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsync.functions import crypto, payload
+from tillsync.functions.evaluate import once as _once
 from tillsync.sources.tables import read_table
 
 # Largest number of repeated response ids broadcast to split copies from
@@ -51,18 +52,6 @@ def distinct_responses(df: DataFrame, key: str = "response_id",
     return once.unionByName(copies)
 
 
-def _once(df: DataFrame, **exprs: Column) -> DataFrame:
-    """Add columns whose expressions are evaluated exactly once per row.
-
-    Catalyst inlines projected expressions into later filters and
-    projections, which would repeat the decryption and JSON scans of a
-    payload.  Produced by a one-row ``inline`` generator, the columns become
-    plain attributes that later operators reference instead of recompute.
-    """
-    fields = [e.alias(name) for name, e in exprs.items()]
-    return df.select("*", F.inline(F.array(F.struct(*fields))))
-
-
 def open_responses(df: DataFrame, secret: str) -> DataFrame:
     """Add the opened payload and the first reason it cannot be loaded.
 
