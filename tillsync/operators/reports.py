@@ -127,3 +127,33 @@ def reconcile_lines_and_collections(lines: DataFrame, headers: DataFrame) -> Dat
     )
     return (both.withColumn("status", status).filter(F.col("status").isNotNull())
             .select(*key, "line_net", "amount", "status"))
+
+
+def normalized_text(col: str):
+    """Text compared without case or surrounding white space."""
+    return F.upper(F.regexp_replace(F.col(col), _EDGE_SPACE, ""))
+
+
+def payment_mode_mix(headers: DataFrame) -> DataFrame:
+    """Paid bills per month and payment mode (case and spaces ignored).
+
+    Identical landed repeats of a collections row count once.  Rows without
+    a bill day are left out; amounts sum over rows that have one.
+    """
+    dated = headers.distinct().withColumn("bill_day", dates.bill_day("billdate")).filter(
+        F.col("bill_day").isNotNull())
+    return dated.groupBy(F.trunc("bill_day", "month").alias("month"), normalized_text("paymode").alias("paymode")).agg(
+        F.count(F.lit(1)).alias("bills"),
+        F.sum("amount").alias("amount"),
+        F.count_if(F.col("amount").isNull()).alias("null_amounts"),
+    )
+
+
+def reregistered_members(members: DataFrame) -> DataFrame:
+    """Member codes held by more than one row: rows, latest offset, distinct cards."""
+    return (
+        members.groupBy("code")
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("row_offset").alias("latest_offset"),
+             F.count_distinct("lpcardno").alias("cards"))
+        .filter(F.col("rows") > 1)
+    )

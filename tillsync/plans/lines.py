@@ -148,6 +148,16 @@ BUILD_MASK_LOOKUP_SQL = "SELECT " + ", ".join(
     ["barcode", "billno", "cat1", "cat2", "department", "division", "icode", "lpcardno", "section"]
 ) + " FROM pos_lines"
 
+# Paid bills per month and normalized payment mode, identical repeats once.
+PAYMENT_MODE_MIX_SQL = f"""
+SELECT date_trunc('month', bill_day)::DATE AS month,
+       upper(regexp_replace(paymode, '^\\s+|\\s+$', '', 'g')) AS paymode,
+       count(*) AS bills, sum(amount) AS amount, count(*) FILTER (WHERE amount IS NULL) AS null_amounts
+FROM (SELECT *, {BILL_DAY} AS bill_day FROM (SELECT DISTINCT * FROM bill_headers))
+WHERE bill_day IS NOT NULL
+GROUP BY ALL
+"""
+
 # Items holding at least 0.1% of all lines (exact counts).
 APPROX_HEAVY_ITEMS_SQL = """
 SELECT icode, count(*) AS lines FROM pos_lines GROUP BY icode
@@ -266,3 +276,8 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.heavy_items(_lines(spark, tables_dir))
+
+
+def payment_mode_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid bills per month and payment mode, to watch the payment mix per period."""
+    return reports.payment_mode_mix(_headers(spark, tables_dir))

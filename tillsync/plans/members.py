@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsync import session
-from tillsync.operators import masking, shape
+from tillsync.operators import masking, reports, shape
 from tillsync.sources import extract
 from tillsync.sources.tables import read_table
 
@@ -30,6 +30,12 @@ EXTRACT_AFTER_OFFSET_SQL = ("SELECT *, max(row_offset) OVER () AS next_offset FR
 RENAME_BY_MAPPING_SQL = ("SELECT itemcode AS icode, grp_division AS division, grp_section AS section, "
                          "grp_department AS department, category1 AS cat1, category2 AS cat2 FROM item_catalog")
 
+# Member codes held by more than one row.
+REREGISTERED_MEMBERS_SQL = """
+SELECT code, count(*) AS rows, max(row_offset) AS latest_offset, count(DISTINCT lpcardno) AS cards
+FROM loyalty_members GROUP BY code HAVING count(*) > 1
+"""
+
 
 def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "loyalty_members")
@@ -59,3 +65,8 @@ def extract_after_offset(spark: SparkSession, tables_dir: str, offset: int = 0)
 def rename_by_mapping(spark: SparkSession, tables_dir: str, mapping: dict | None = None) -> DataFrame:
     items = read_table(spark, tables_dir, "item_catalog")
     return shape.rename_by_mapping(items, mapping or ITEM_COLUMN_MAP)
+
+
+def reregistered_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member codes registered more than once; the keyed member table keeps the latest row."""
+    return reports.reregistered_members(_members(spark, tables_dir))
