@@ -53,10 +53,12 @@ def line(billno="B1", billdate="2020-01-09 10:11:12", site=1001, **over):
     return row
 
 
-def write_tables(folder: str, responses: list[dict], state: list[tuple] | None = None,
+def write_tables(folder: str, responses: list[dict] | None, state: list[tuple] | None = None,
                  cursors: list[tuple] | None = None) -> str:
+    """Write the made-up tables; ``responses=None`` leaves the landed table to the test."""
     os.makedirs(folder, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(responses, schema=LANDED_SCHEMA), f"{folder}/api_responses.parquet")
+    if responses is not None:
+        pq.write_table(pa.Table.from_pylist(responses, schema=LANDED_SCHEMA), f"{folder}/api_responses.parquet")
     state = state or [("sales", "09-Jan-20", None), ("collections", "09-Jan-20", None),
                       ("customers", None, 0), ("sites", None, None), ("items", None, 0)]
     pq.write_table(pa.Table.from_pylist([dict(dataset=d, final_date=f, last_offset=o) for d, f, o in state],
