@@ -27,3 +27,13 @@ def content_uuid(cols: list[Column], rank: Column) -> Column:
     """
     body = F.to_json(F.struct(*cols, rank.alias("__rank")), {"timeZone": "UTC"})
     return uuid_form(F.md5(body))
+
+
+def content_hash(cols: list[Column]) -> Column:
+    """32 hex digits of MD5 over a row's content rendered as JSON (UTC timestamps)."""
+    return F.md5(F.to_json(F.struct(*cols), {"timeZone": "UTC"}))
+
+
+def ranked_uuid(content: Column, rank: Column) -> Column:
+    """UUID-form id of a content hash and the row's rank among identical rows."""
+    return uuid_form(F.md5(F.concat_ws(":", content, rank.cast("string"))))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillsync.functions import ids
+from tillsync.functions.evaluate import once
 
 
 def keep_columns(df: DataFrame, allowed: Iterable[str] = ("code", "lpcardno")) -> DataFrame:
@@ -50,15 +51,17 @@ def add_row_id(df: DataFrame, id_col: str = "id", exclude: Iterable[str] = ()) -
     The id hashes the row's content (every column but the id and ``exclude``)
     with its rank among identical rows, so identical rows get distinct ids
     and loading the same rows again, in any order or split, gives the same
-    ids.  Ranking partitions by the full content, so only truly identical
-    rows meet in one window group.
+    ids.  The content is hashed once (128 bits); ranking partitions by that
+    hash, so the shuffle and sort key is one short string rather than the
+    whole row, and only identical rows meet in one window group.
     """
     base = df.drop(id_col) if id_col in df.columns else df
     content = [c for c in base.columns if c not in set(exclude)]
-    cols = [F.col(f"`{c}`") for c in content]
-    rank = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    ranked = base.withColumn("__rank", rank)
-    return ranked.withColumn(id_col, ids.content_uuid(cols, F.col("__rank"))).drop("__rank")
+    hashed = once(base, __content=ids.content_hash([F.col(f"`{c}`") for c in content]))
+    rank = F.row_number().over(Window.partitionBy("__content").orderBy(F.lit(1)))
+    ranked = hashed.withColumn("__rank", rank)
+    return ranked.withColumn(id_col, ids.ranked_uuid(F.col("__content"), F.col("__rank"))).drop(
+        "__content", "__rank")
 
 
 def drop_storage_columns(df: DataFrame, columns: Iterable[str] = ("id", "createdon")) -> DataFrame:
