@@ -83,7 +83,7 @@ def test_keep_advancing_pages_and_offset_audit(spark, case):
     tables_dir, responses = case
     pages = [r for r in responses if r["kind"] == "offset"]
     want = [dict(response_id=r["response_id"], dataset=r["dataset"], request_offset=r["request_offset"],
-                 offset_value=r["offset_value"], row_count=r["row_count"] if r["reason"] is None else None,
+                 offset_value=r["offset_value"], row_count=r["row_count"],
                  accepted=r["reason"] is None and brute.accepted_page(r)) for r in pages]
     same(landed_jobs.keep_advancing_pages(spark, tables_dir), want)
     audit = [dict(response_id=r["response_id"], dataset=r["dataset"], start_offset=str(r["request_offset"]),
@@ -259,3 +259,24 @@ def test_replay_equals_one_clean_load(spark, case):
     clean = loads.sync_sales(spark, tables_dir, lo, hi)
     replayed = loads.replay_sales_days(spark, tables_dir)
     assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, replayed.collect()))
+
+
+def test_advance_site_cursors(spark, case):
+    tables_dir, responses = case
+    import pyarrow.parquet as pq
+
+    latest = {}
+    for r in responses:
+        if r["kind"] != "site" or r["reason"] is not None or not brute.site_kept(r["array"]):
+            continue
+        for e in r["array"]:
+            for code in (e.get("site_code") or []) if isinstance(e, dict) else []:
+                if r["start_date"] is not None and (code not in latest or r["start_date"] > latest[code]):
+                    latest[code] = r["start_date"]
+    want = []
+    for c in pq.read_table(f"{tables_dir}/site_cursors.parquet").to_pylist():
+        nxt = latest.get(c["site_code"])
+        nxt = nxt + dt.timedelta(days=1) if nxt else None
+        moved = nxt if nxt and (c["final_date"] is None or nxt > c["final_date"]) else c["final_date"]
+        want.append(dict(id=c["id"], site_code=c["site_code"], final_date=moved))
+    same(loads.advance_site_cursors(spark, tables_dir), want)

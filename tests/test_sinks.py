@@ -95,3 +95,20 @@ def test_write_jdbc_reads_back_typed_rows(spark, data_root):
     assert unknown == ["tax_rate"]
     assert back.count() == accepted.count()
     assert rejected.filter(F.col("failed_field").isNull()).count() == 0
+
+
+def test_search_index_documents(spark, data_root):
+    from tests.compare import assert_same, duck
+    from tillsync.plans.lines import ADD_DAY_KEY_SQL
+    from tillsync.plans.reference_sql import BILL_TIME, SAVINGS
+
+    tables = os.path.join(data_root, "sf0.01")
+    docs = sink_jobs.write_search_index(spark, tables)
+    ids = [r[0] for r in docs.select("doc_id").collect()]
+    assert len(set(ids)) == len(ids) == docs.count()
+    again = sorted(r[0] for r in sink_jobs.write_search_index(spark, tables).select("doc_id").collect())
+    assert again == sorted(ids)
+    body = docs.drop("doc_id")
+    lines_sql = ADD_DAY_KEY_SQL.replace("SELECT billdate,", f"SELECT {BILL_TIME} AS billdate,", 1)
+    sql = f"SELECT *, {SAVINGS} AS savings, 'n' AS tagged FROM ({lines_sql})"
+    assert_same(body, duck(tables), sql)

@@ -19,9 +19,10 @@ def page_accepted():
 
 
 def keep_advancing_pages(opened: DataFrame) -> DataFrame:
+    # row_count needs only a status of 200 and rows that open to a JSON
+    # array; a broken offset in the envelope does not hide the count.
     return opened.select(
-        "response_id", "dataset", "request_offset", "offset_value",
-        F.when(F.col("reason").isNull(), F.col("row_count")).alias("row_count"),
+        "response_id", "dataset", "request_offset", "offset_value", "row_count",
         page_accepted().alias("accepted"),
     )
 
