@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsync import session
 from tillsync.sources import landed
 
 
@@ -102,6 +103,7 @@ def drain_offset_chain(opened: DataFrame, max_steps: int = 100_000) -> tuple[Dat
     every step so the plan does not grow with the chain.  Returns the
     (response_id, step) of every page taken and the final cursor per chain.
     """
+    session.work_root(opened.sparkSession)  # checkpoints go to the shared work folder
     pages = chosen_pages(opened).persist()
     returned = opened.select(F.col("offset_value").alias("request_offset")).filter(
         F.col("request_offset").isNotNull())

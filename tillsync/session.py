@@ -28,14 +28,21 @@ def setting(spark: SparkSession, name: str) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder: ``spark.checkpoint.dir`` (set here only if unset)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared work folder: ``spark.checkpoint.dir`` (a private one only if unset).
+
+    Also makes sure the context checkpoints (``DataFrame.checkpoint``) into
+    that folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tillsync-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:  # some sessions refuse core settings at run time
+            pass
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
