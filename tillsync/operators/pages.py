@@ -94,42 +94,44 @@ def chosen_pages(opened: DataFrame) -> DataFrame:
             .withColumn("__pick", F.row_number().over(w)).filter(F.col("__pick") == 1).drop("__pick"))
 
 
-def drain_offset_chain(opened: DataFrame, max_steps: int = 100_000) -> tuple[DataFrame, DataFrame]:
+def drain_offset_chain(opened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Walk each offset chain from its start as repeated one-page runs would.
 
-    Starts are request offsets that no page returns as its offset_value.
-    Each step joins the live chain heads (one row per chain) with the chosen
-    pages; the loop ends when no head continues.  Heads are checkpointed
-    every step so the plan does not grow with the chain.  Returns the
-    (response_id, step) of every page taken and the final cursor per chain.
+    Starts are request offsets that no page returns as its offset_value;
+    from an offset the chain takes the chosen accepted page and moves to its
+    offset_value.  The walk uses pointer doubling: jump tables ``J[k]`` map
+    an offset to the offset 2^k pages ahead (built by self-joins until one
+    is empty), then every start is expanded through the jumps in descending
+    order, which reaches each offset of its chain exactly once with its
+    distance.  That is O(log L) joins for chains of L pages instead of one
+    job per page; offsets strictly increase along accepted pages, so there
+    are no cycles.  Every level is checkpointed to the shared work folder.
+    Returns the (response_id, step) of every page taken and the final
+    cursor of each chain.
     """
     session.work_root(opened.sparkSession)  # checkpoints go to the shared work folder
-    pages = chosen_pages(opened).persist()
+    pages = chosen_pages(opened).checkpoint()
     returned = opened.select(F.col("offset_value").alias("request_offset")).filter(
         F.col("request_offset").isNotNull())
     starts = (opened.select("request_offset").filter(F.col("request_offset").isNotNull()).distinct()
               .join(returned, "request_offset", "left_anti"))
-    heads = starts.select(F.col("request_offset").alias("chain_start"),
-                          F.col("request_offset").alias("cursor"), F.lit(0).alias("step"))
-    heads = heads.checkpoint()
-    taken = []
-    finished = []
-    for _ in range(max_steps):
-        step = heads.join(pages, heads["cursor"] == pages["request_offset"], "left")
-        moved = step.filter(F.col("response_id").isNotNull()).select(
-            "chain_start", F.col("offset_value").alias("cursor"), (F.col("step") + 1).alias("step"),
-            "response_id").checkpoint()
-        finished.append(step.filter(F.col("response_id").isNull()).select("chain_start", "cursor"))
-        if moved.isEmpty():
+    jumps = [pages.select(F.col("request_offset").alias("node"), F.col("offset_value").alias("ahead"))]
+    while True:
+        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
+        longer = a.join(b, F.col("a.ahead") == F.col("b.node")).select(
+            F.col("a.node").alias("node"), F.col("b.ahead").alias("ahead")).checkpoint()
+        if longer.isEmpty():
             break
-        taken.append(moved.select("response_id", "step"))
-        heads = moved.select("chain_start", "cursor", "step")
-    pages.unpersist()
-    spark = opened.sparkSession
-    steps = spark.createDataFrame([], "response_id bigint, step int")
-    for t in taken:
-        steps = steps.unionByName(t)
-    ends = finished[0]
-    for f in finished[1:]:
-        ends = ends.unionByName(f)
-    return steps, ends.withColumnRenamed("cursor", "final_cursor")
+        jumps.append(longer)
+    reached = starts.select(F.col("request_offset").alias("chain_start"),
+                            F.col("request_offset").alias("node"), F.lit(0).alias("dist")).checkpoint()
+    for k in reversed(range(len(jumps))):
+        hop = reached.join(jumps[k], "node").select(
+            "chain_start", F.col("ahead").alias("node"), (F.col("dist") + F.lit(2 ** k)).alias("dist"))
+        reached = reached.unionByName(hop).checkpoint()
+    taken = reached.join(pages, reached["node"] == pages["request_offset"]).select(
+        "response_id", (F.col("dist") + 1).cast("int").alias("step"))
+    last = Window.partitionBy("chain_start").orderBy(F.col("dist").desc())
+    ends = (reached.withColumn("__last", F.row_number().over(last)).filter(F.col("__last") == 1)
+            .select("chain_start", F.col("node").alias("final_cursor")))
+    return taken, ends
