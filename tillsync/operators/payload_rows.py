@@ -59,3 +59,19 @@ def record_rows(opened: DataFrame, fields, keep: tuple[str, ...] = ("response_id
     """Rows of loadable responses with the given keys (exact names, absent: null)."""
     rows = landed.elements(opened, list(keep))
     return rows.select(*keep, "pos", *payload.typed_fields(F.col("element"), fields))
+
+
+def inferred_rows(opened: DataFrame, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
+    """Rows with every key the elements carry as a column, typed by inference.
+
+    The merged schema of all elements comes from one ``schema_of_variant_agg``
+    aggregate (partial per task, so only schemas travel); the elements are
+    then read as that struct.  Columns follow the inferred schema's order.
+    """
+    rows = landed.elements(opened, list(keep))
+    merged = rows.agg(F.schema_of_variant_agg("element")).first()[0]
+    if not merged or not merged.startswith("OBJECT<"):
+        return rows.select(*keep, "pos")
+    struct = "STRUCT<" + merged[len("OBJECT<"):]
+    typed = F.try_variant_get(F.col("element"), "$", struct)
+    return rows.select(*keep, "pos", typed.alias("__row")).select(*keep, "pos", "__row.*")

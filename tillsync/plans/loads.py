@@ -230,11 +230,14 @@ def load_days(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
 # ----------------------------------------------------------------------------- dimensions
 
 def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str,
-               from_offset: int | None = None, secret: str | None = None, every_page: bool = False) -> LoadResult:
+               from_offset: int | None = None, secret: str | None = None, every_page: bool = False,
+               infer_columns: bool = False) -> LoadResult:
     """Load the accepted offset pages of a dimension dataset after an offset.
 
     With ``every_page`` every landed page of the dataset is judged, those
-    without a request offset included (they are never accepted).
+    without a request offset included (they are never accepted).  With
+    ``infer_columns`` site rows keep every key the source sent as a column
+    (types inferred from the payloads) instead of the declared site columns.
     """
     if from_offset is None:
         state = read_table(spark, tables_dir, "sync_state")
@@ -249,7 +252,8 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
         store = shape.fill_null_strings(batch, ["lpcardno"])
         key = ["id"]
     elif dataset == "sites":
-        rows = payload_rows.record_rows(accepted, payload.SITE_FIELDS).drop("response_id", "pos")
+        rows = (payload_rows.inferred_rows(accepted) if infer_columns
+                else payload_rows.record_rows(accepted, payload.SITE_FIELDS)).drop("response_id", "pos")
         batch = _stage(shape.add_row_id(rows).select("id", *rows.columns), wh, dataset, run_id)
         store, key = batch, ["id"]
     elif dataset == "items":
@@ -353,9 +357,10 @@ def sync_customers(spark: SparkSession, tables_dir: str, from_offset: int | None
 
 
 def sync_sites(spark: SparkSession, tables_dir: str, from_offset: int | None = None,
-               secret: str | None = None, wh: Warehouse | None = None) -> DataFrame:
+               secret: str | None = None, wh: Warehouse | None = None, infer_columns: bool = False) -> DataFrame:
+    """Load site pages with all their columns (``infer_columns``: every key sent)."""
     wh = wh or fresh_warehouse(spark, "sync_sites")
-    return load_pages(spark, tables_dir, wh, "sites", from_offset, secret).rows
+    return load_pages(spark, tables_dir, wh, "sites", from_offset, secret, infer_columns=infer_columns).rows
 
 
 def sync_items(spark: SparkSession, tables_dir: str, from_offset: int | None = None,
