@@ -225,7 +225,10 @@ def test_catch_up_and_merge(spark, case):
     merged = loads.merge_overlapping_sales_loads(spark, tables_dir)
     _ids_ok(merged)
     cols = loads.SALES_COLUMNS[1:]
-    key = lambda row: tuple(_rows([row], cols)[0])
+
+    def key(row):
+        return tuple(_rows([row], cols)[0])
+
     a = Counter(key(r) for r in brute.fact_rows(responses, "sales"))
     b = Counter(key(r) for r in brute.catch_up_rows(responses))
     want_counts = {k: max(a[k], b[k]) for k in set(a) | set(b)}
