@@ -24,6 +24,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -82,30 +83,35 @@ def upsert(df: DataFrame, target: Target, key: Sequence[str], partition_by: str,
     """
     spark = df.sparkSession
     incoming = df if unique_keys else one_per_key(df, key, order_by)
-    if incoming.isEmpty():
-        return
     existing = read_table(spark, target) if paths.exists(spark, target.path) else None
     writer_opts = dict(target.options)
     if existing is None:
+        # First write: one pass over the incoming plan, nothing to merge.
         (clustered(incoming, partition_by).write.format(target.format).options(**writer_opts)
          .partitionBy(partition_by).mode("overwrite").save(target.path))
         return
-    # Partition values are table metadata (days or buckets), few by nature;
-    # as literals they prune the scan of the existing table statically.
-    touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
-    in_touched = F.col(partition_by).isin(*[v for v in touched if v is not None])
-    if None in touched:
-        in_touched = in_touched | F.col(partition_by).isNull()
-    kept = existing.filter(in_touched).join(incoming.select(*key), list(key), "left_anti")
-    merged = kept.unionByName(incoming.select(*existing.columns))
-    staging = posixpath.join(target.path + "_staging", uuid.uuid4().hex)
-    clustered(merged, partition_by).write.format(target.format).options(**writer_opts).partitionBy(
-        partition_by).save(staging)
-    staged = spark.read.format(target.format).options(**target.options).schema(merged.schema).load(staging)
-    (clustered(staged.select(*existing.columns), partition_by).write.format(target.format)
-     .options(**writer_opts).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).mode("overwrite").save(target.path))
-    paths.remove_own_folder(spark, staging)
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Partition values are table metadata (days or buckets), few by nature;
+        # as literals they prune the scan of the existing table statically.
+        touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
+        if not touched:
+            return
+        in_touched = F.col(partition_by).isin(*[v for v in touched if v is not None])
+        if None in touched:
+            in_touched = in_touched | F.col(partition_by).isNull()
+        kept = existing.filter(in_touched).join(incoming.select(*key), list(key), "left_anti")
+        merged = kept.unionByName(incoming.select(*existing.columns))
+        staging = posixpath.join(target.path + "_staging", uuid.uuid4().hex)
+        clustered(merged, partition_by).write.format(target.format).options(**writer_opts).partitionBy(
+            partition_by).save(staging)
+        staged = spark.read.format(target.format).options(**target.options).schema(merged.schema).load(staging)
+        (clustered(staged.select(*existing.columns), partition_by).write.format(target.format)
+         .options(**writer_opts).option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).mode("overwrite").save(target.path))
+        paths.remove_own_folder(spark, staging)
+    finally:
+        incoming.unpersist()
 
 
 def write_to(df: DataFrame, target: Target, key: Sequence[str], partition_by: str,
