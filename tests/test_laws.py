@@ -216,3 +216,13 @@ def test_backlog_respects_as_of(spark):
 def test_bill_day_of_posted_dates(spark):
     df = spark.createDataFrame([("2024-12-31 23:59:59",)], "t string")
     assert df.select(dates.bill_day("t")).first()[0] == dt.date(2024, 12, 31)
+
+
+def test_row_ids_split_hot_groups_of_copies(spark):
+    # Made-up rows: one content repeated 500 times across partitions, plus singles.
+    rows = [("same", 1.0)] * 500 + [(f"r{i}", float(i)) for i in range(50)]
+    df = spark.createDataFrame(rows, "v string, x double").repartition(7)
+    plain = set(r["id"] for r in shape.add_row_id(df).collect())
+    split = [r["id"] for r in shape.add_row_id(df, hot={"hot_rows": 10}).collect()]
+    assert len(split) == len(set(split)) == 550
+    assert set(split) == plain

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillsync.functions import ids
 from tillsync.functions.evaluate import once
+from tillsync.operators.numbering import rank_within_groups
 
 
 def keep_columns(df: DataFrame, allowed: Iterable[str] = ("code", "lpcardno")) -> DataFrame:
@@ -45,7 +46,7 @@ def fill_null_strings(df: DataFrame, columns: Iterable[str], fill: str = "N/A")
     return df.na.fill(fill, subset=text) if text else df
 
 
-def add_row_id(df: DataFrame, id_col: str = "id", exclude: Iterable[str] = ()) -> DataFrame:
+def add_row_id(df: DataFrame, id_col: str = "id", exclude: Iterable[str] = (), hot: dict | None = None) -> DataFrame:
     """Give each row a replay-stable UUID-form id, replacing any incoming one.
 
     The id hashes the row's content (every column but the id and ``exclude``)
@@ -58,8 +59,9 @@ def add_row_id(df: DataFrame, id_col: str = "id", exclude: Iterable[str] = ()) -
     base = df.drop(id_col) if id_col in df.columns else df
     content = [c for c in base.columns if c not in set(exclude)]
     hashed = once(base, __content=ids.content_hash([F.col(f"`{c}`") for c in content]))
-    rank = F.row_number().over(Window.partitionBy("__content").orderBy(F.lit(1)))
-    ranked = hashed.withColumn("__rank", rank)
+    # Identical rows are interchangeable, so any numbering of a group gives the
+    # same set of ids; a very large group of copies is numbered split.
+    ranked = rank_within_groups(hashed, "__content", "__rank", **(hot or {}))
     return ranked.withColumn(id_col, ids.ranked_uuid(F.col("__content"), F.col("__rank"))).drop(
         "__content", "__rank")
 
