@@ -100,6 +100,7 @@ def drain_offset_chain(spark: SparkSession, tables_dir: str, dataset: str = "cus
     opened = landed.landed(spark, tables_dir, _secret(spark, secret), dataset, "offset")
     meta = opened.select("response_id", "request_offset", "offset_value", "row_count", "reason").persist()
     steps, _ = pages.drain_offset_chain(meta)
+    meta.unpersist()  # the walk's results are checkpointed
     rows = payload_rows.record_rows(opened.join(steps, "response_id", "left_semi"), payload.CUSTOMER_FIELDS)
     return rows.join(steps, "response_id").select("response_id", "pos", "step", "code", "lpcardno",
                                                   "row_offset")
