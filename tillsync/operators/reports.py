@@ -98,6 +98,11 @@ def validate_sales_lines(lines: DataFrame, site_codes: DataFrame) -> DataFrame:
     ``site_codes`` is a one-column (``site_code``) table of known sites; it
     is joined as a (size-checked) broadcast side by the caller's choice.
     """
+    return check_sales_lines(lines, site_codes).filter(~F.col("valid")).drop("valid")
+
+
+def check_sales_lines(lines: DataFrame, site_codes: DataFrame) -> DataFrame:
+    """Every line with ``reason`` (the first failing check, null when valid) and ``valid``."""
     ts = dates.bill_time("billdate")
     known = site_codes.select(F.col("site_code").alias("__site"), F.lit(True).alias("__known")).distinct()
     joined = lines.join(known, lines["admsite_code"].cast("string") == known["__site"], "left")
@@ -106,7 +111,8 @@ def validate_sales_lines(lines: DataFrame, site_codes: DataFrame) -> DataFrame:
         .when(F.col("billyear").isNull() | (F.col("billyear") != F.year(dates.utc_date(ts))), F.lit("billyear"))
         .when(F.col("__known").isNull(), F.lit("site"))
     )
-    return joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("__site", "__known")
+    return (joined.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+            .drop("__site", "__known"))
 
 
 def reconcile_lines_and_collections(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillsync import session
 
 from tillsync.operators import cursors
 from tillsync.sources import extract
@@ -77,8 +80,17 @@ def expand_site_backlog(spark: SparkSession, tables_dir: str, as_of: dt.date = A
 
 
 def seed_site_cursors(spark: SparkSession, tables_dir: str, first_date: dt.date = FIRST_DATE) -> DataFrame:
+    """Cursors for sites without one, appended to a copy of the site cursor table.
+
+    Returns the appended rows, read back from the table.
+    """
     sites = read_table(spark, tables_dir, "store_sites")
-    return cursors.seed_site_cursors(sites, _cursors(spark, tables_dir), first_date)
+    table = session.new_folder(spark, "site_cursor_table")
+    _cursors(spark, tables_dir).withColumn("seeded", F.lit(False)).write.parquet(table)
+    current = spark.read.parquet(table).drop("seeded")
+    new = cursors.seed_site_cursors(sites, current, first_date)
+    new.withColumn("seeded", F.lit(True)).write.mode("append").parquet(table)
+    return spark.read.parquet(table).filter("seeded").drop("seeded")
 
 
 def site_lag_report(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -60,14 +60,26 @@ def keep_advancing_pages(spark: SparkSession, tables_dir: str, secret: str | Non
 
 
 def audit_offset_ranges(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Offset range of every accepted page, written as JSON audit lines and read back."""
     opened = landed.landed(spark, tables_dir, _secret(spark, secret), kind="offset")
-    return pages.audit_offset_ranges(opened)
+    folder = session.new_folder(spark, "audit_offset_ranges")
+    audited = pages.audit_offset_ranges(opened)
+    audited.write.json(folder)
+    return spark.read.schema(audited.schema).json(folder)
 
 
 def audit_daily_counts(spark: SparkSession, tables_dir: str, secret: str | None = None,
                        dataset: str = "sales") -> DataFrame:
+    """Rows per non-empty day: JSON audit lines and a count table with creation times."""
     opened = landed.landed(spark, tables_dir, _secret(spark, secret), dataset, "day")
-    return pages.audit_daily_counts(opened)
+    folder = session.new_folder(spark, "audit_daily_counts")
+    counts = pages.audit_daily_counts(opened)
+    counts.write.parquet(f"{folder}/counts")
+    staged = spark.read.parquet(f"{folder}/counts")
+    staged.select("count", "start_date", "end_date").write.json(f"{folder}/lines")
+    staged.select(F.current_timestamp().alias("created_at"), "count", "start_date").write.parquet(
+        f"{folder}/count_table")
+    return staged
 
 
 def split_empty_days(spark: SparkSession, tables_dir: str, start=None, end=None,
@@ -90,8 +102,11 @@ def gate_on_site_presence(spark: SparkSession, tables_dir: str, secret: str | No
 
 
 def reject_bad_payloads(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Responses that cannot be loaded, with their first reason, written as a reject table."""
     opened = landed.landed(spark, tables_dir, _secret(spark, secret))
-    return pages.reject_bad_payloads(opened)
+    folder = session.new_folder(spark, "reject_bad_payloads")
+    pages.reject_bad_payloads(opened).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def drain_offset_chain(spark: SparkSession, tables_dir: str, dataset: str = "customers",
@@ -99,7 +114,8 @@ def drain_offset_chain(spark: SparkSession, tables_dir: str, dataset: str = "cus
     """Customer rows of every page taken while following offset chains from their starts."""
     opened = landed.landed(spark, tables_dir, _secret(spark, secret), dataset, "offset")
     meta = opened.select("response_id", "request_offset", "offset_value", "row_count", "reason").persist()
-    steps, _ = pages.drain_offset_chain(meta)
+    steps, ends = pages.drain_offset_chain(meta)
+    ends.write.json(session.new_folder(spark, "drain_offset_chain"))  # final cursor of each chain
     meta.unpersist()  # the walk's results are checkpointed
     rows = payload_rows.record_rows(opened.join(steps, "response_id", "left_semi"), payload.CUSTOMER_FIELDS)
     return rows.join(steps, "response_id").select("response_id", "pos", "step", "code", "lpcardno",

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsync import session
 from tillsync.functions import dates
 from tillsync.operators import approx, bills, derive, masking, reports, shape
 from tillsync.operators.joins import small_side
@@ -238,8 +239,14 @@ def late_posted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sites = read_table(spark, tables_dir, "store_sites").select("site_code")
-    return reports.validate_sales_lines(_lines(spark, tables_dir), small_side(sites))
+    """Lines failing a check, written as a quarantine table; the valid lines are written beside it."""
+    sites = small_side(read_table(spark, tables_dir, "store_sites").select("site_code"))
+    lines = _lines(spark, tables_dir)
+    folder = session.new_folder(spark, "validate_sales_lines")
+    checked = reports.check_sales_lines(lines, sites)
+    checked.write.partitionBy("valid").parquet(folder)
+    staged = spark.read.parquet(folder)
+    return staged.filter(~F.col("valid")).select(*lines.columns, "reason")
 
 
 def reconcile_lines_and_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
