@@ -239,6 +239,9 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
     ``infer_columns`` site rows keep every key the source sent as a column
     (types inferred from the payloads) instead of the declared site columns.
     """
+    if not (wh.store or wh.index):
+        # Dimension pages are not archived: with both sinks off nothing would be written.
+        raise ValueError(f"no sink enabled for {dataset}: switch on the store or the index")
     if from_offset is None:
         state = read_table(spark, tables_dir, "sync_state")
         from_offset = loadlog.offset_cursor(spark, state, wh.root, dataset)
