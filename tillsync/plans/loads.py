@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,10 +89,11 @@ def _open(spark, tables_dir, wh: Warehouse, run_id: str, secret, dataset=None, k
     return _stage(opened.drop("body", "plaintext"), wh, f"{dataset or kind}_opened", run_id)
 
 
-def _write_rejects(wh: Warehouse, rejected: DataFrame, run_id: str) -> None:
+def _write_rejects(wh: Warehouse, rejected: DataFrame, run_id: str, name: str) -> None:
+    """Upsert rejected responses into the dataset's own reject table (by response id)."""
     out = rejected.select("response_id", "dataset", "kind", "start_date", "request_offset", "received_at",
                           "reason").withColumn("run_id", F.lit(run_id))
-    keyed.write_to(out, wh.target("rejects", "responses"), ["response_id"], "dataset", unique_keys=True)
+    keyed.write_to(out, wh.target("rejects", name), ["response_id"], "dataset", unique_keys=True)
 
 
 def _day_counts(spark: SparkSession, rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -109,7 +111,7 @@ def _write_day_audit(wh: Warehouse, dataset: str, per_day: DataFrame) -> None:
         wh.path("audit", dataset, "lines"))
     table = per_day.select(F.current_timestamp().alias("created_at"), "count", "start_date",
                            F.lit(dataset).alias("dataset"))
-    keyed.write_to(table, wh.target("audit", "count_table"), ["dataset", "start_date"], "dataset")
+    keyed.write_to(table, wh.target("audit", f"{dataset}_count"), ["dataset", "start_date"], "dataset")
 
 
 def _resolve_days(spark, tables_dir, wh, dataset, start, end) -> tuple[dt.date, dt.date]:
@@ -214,7 +216,7 @@ def load_days(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
     per_day = _day_counts(spark, batch, start, end).persist()
     _write_day_audit(wh, dataset, per_day)
     rejected = responses.filter(F.col("reason").isNotNull())
-    _write_rejects(wh, rejected, run_id)
+    _write_rejects(wh, rejected, run_id, dataset)
     # The cursor never passes the first day with a rejected response.
     first_bad = rejected.agg(F.min("start_date")).first()[0]
     stop = min(end, first_bad) if first_bad is not None else end
@@ -282,7 +284,7 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
     rejected = responses.filter(~F.col("accepted")).withColumn(
         "reason", F.coalesce("reason", F.when(F.col("row_count") == 0, F.lit("empty")).otherwise(
             F.lit("not_advancing"))))
-    _write_rejects(wh, rejected, run_id)
+    _write_rejects(wh, rejected, run_id, dataset)
     entries = good.select(F.lit(dataset).alias("dataset"), F.col("request_offset").alias("start_offset"),
                           F.col("offset_value").alias("last_offset"), F.col("row_count"))
     loadlog.append_log(entries, wh.root, run_id)
@@ -324,7 +326,7 @@ def load_site_catch_up(spark: SparkSession, tables_dir: str, wh: Warehouse, as_o
     _write_day_audit(wh, "site_sales", per_day)
     bad = responses.filter(F.col("reason").isNotNull() | ~F.col("kept")).withColumn(
         "reason", F.coalesce("reason", F.lit("absent")))
-    _write_rejects(wh, bad, run_id)
+    _write_rejects(wh, bad, run_id, "site_sales")
     moved = cursors.advance_site_cursors(current_site_cursors(spark, tables_dir, wh), reported)
     moved = _stage(moved, wh, "site_cursors", run_id)
     keyed.write_to(moved.withColumn("key_bucket", key_bucket(["id"])), wh.target("cursors", "sites"), ["id"],
@@ -388,19 +390,26 @@ def nightly_sync_all(spark: SparkSession, tables_dir: str, secret: str | None =
     wh = wh or fresh_warehouse(spark, "nightly_sync_all")
     results: list[LoadResult] = []
     failures: list[tuple[str, str]] = []
-    jobs = [
-        ("sales", lambda: load_days(spark, tables_dir, wh, "sales", secret=secret, every_day=True)),
-        ("collections", lambda: load_days(spark, tables_dir, wh, "collections", secret=secret, every_day=True)),
-        ("customers", lambda: load_pages(spark, tables_dir, wh, "customers", 0, secret, every_page=True)),
-        ("sites", lambda: load_pages(spark, tables_dir, wh, "sites", 0, secret, every_page=True)),
-        ("items", lambda: load_pages(spark, tables_dir, wh, "items", 0, secret, every_page=True)),
-        ("site_sales", lambda: load_site_catch_up(spark, tables_dir, wh, AS_OF, secret)),
+    # Independent loads run concurrently (each writes its own tables); the
+    # site catch-up shares the sales store, so it follows the sales load.
+    chains = [
+        [("sales", lambda: load_days(spark, tables_dir, wh, "sales", secret=secret, every_day=True)),
+         ("site_sales", lambda: load_site_catch_up(spark, tables_dir, wh, AS_OF, secret))],
+        [("collections", lambda: load_days(spark, tables_dir, wh, "collections", secret=secret, every_day=True))],
+        [("customers", lambda: load_pages(spark, tables_dir, wh, "customers", 0, secret, every_page=True))],
+        [("sites", lambda: load_pages(spark, tables_dir, wh, "sites", 0, secret, every_page=True))],
+        [("items", lambda: load_pages(spark, tables_dir, wh, "items", 0, secret, every_page=True))],
     ]
-    for name, job in jobs:
-        try:
-            results.append(job())
-        except Exception as exc:  # one dataset's failure must not stop the others
-            failures.append((name, f"{type(exc).__name__}: {exc}"))
+
+    def run_chain(chain):
+        for name, job in chain:
+            try:
+                results.append(job())
+            except Exception as exc:  # one dataset's failure must not stop the others
+                failures.append((name, f"{type(exc).__name__}: {exc}"))
+
+    with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+        list(pool.map(run_chain, chains))
     if failures:
         spark.createDataFrame(failures, "dataset string, error string").write.mode("append").json(
             wh.path("run_failures"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +30,22 @@ def log_path(root: str) -> str:
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(log_path(root))
+        return spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(log_path(root))
     except AnalysisException:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
 def append_log(entries: DataFrame, root: str, run_id: str) -> None:
-    """Append entries (any subset of the log columns) to the load log."""
+    """Append entries (any subset of the log columns) to the load log.
+
+    Each append writes its own folder, so loads running at the same time
+    never share a commit directory.
+    """
     cols = [c.split()[0] for c in LOG_SCHEMA.split(", ")]
     types = dict(c.split() for c in LOG_SCHEMA.split(", "))
     full = entries.withColumn("run_id", F.lit(run_id)).withColumn("logged_at", F.current_timestamp())
     full = full.select(*[(F.col(c) if c in full.columns else F.lit(None)).cast(types[c]).alias(c) for c in cols])
-    full.write.mode("append").parquet(log_path(root))
+    full.write.parquet(posixpath.join(log_path(root), f"run-{run_id}-{uuid.uuid4().hex}"))
 
 
 def date_cursor(spark: SparkSession, state: DataFrame, root: str, dataset: str) -> dt.date | None:
