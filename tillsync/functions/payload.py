@@ -116,9 +116,27 @@ def parse_element(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
+# JSON value kinds, as ``schema_of_variant`` names them, accepted per target type:
+# text takes JSON strings only, numbers take JSON numbers only.
+_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_NUMBER_KINDS = _INTEGER_KINDS + ("DOUBLE", "FLOAT")
+
+
 def field(variant: Column | str, key: str, dtype: str) -> Column:
-    """Typed value of a key (exact, case-sensitive name); null if absent or null."""
-    return F.try_variant_get(_col(variant), _path(key), dtype)
+    """Typed value of a key (exact, case-sensitive name).
+
+    Null when the key is absent, holds JSON null, or holds a value of another
+    JSON type (a number under a text key, text or a boolean under a number).
+    """
+    value = F.try_variant_get(_col(variant), _path(key), dtype)
+    kind = F.schema_of_variant(F.variant_get(_col(variant), _path(key), "variant"))
+    if dtype == "string":
+        return F.when(kind == "STRING", value)
+    if dtype in ("bigint", "int"):
+        return F.when(kind.isin(*_INTEGER_KINDS) | kind.startswith("DECIMAL"), value)
+    if dtype == "double":
+        return F.when(kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL"), value)
+    return value
 
 
 def has_key(variant: Column | str, key: str) -> Column:
