@@ -128,8 +128,9 @@ def field(variant: Column | str, key: str, dtype: str) -> Column:
     Null when the key is absent, holds JSON null, or holds a value of another
     JSON type (a number under a text key, text or a boolean under a number).
     """
-    value = F.try_variant_get(_col(variant), _path(key), dtype)
-    kind = F.schema_of_variant(F.variant_get(_col(variant), _path(key), "variant"))
+    sub = F.variant_get(_col(variant), _path(key), "variant")
+    kind = F.schema_of_variant(sub)
+    value = F.try_variant_get(sub, "$", dtype)
     if dtype == "string":
         return F.when(kind == "STRING", value)
     if dtype in ("bigint", "int"):

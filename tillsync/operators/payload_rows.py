@@ -18,10 +18,10 @@ def json_to_rows(opened: DataFrame, fields=payload.SALES_FIELDS) -> DataFrame:
     """
     rows = opened.filter(F.col("plaintext").isNotNull()).select(
         "response_id", "start_date",
-        F.posexplode(payload.elements_or_object("payload")).alias("pos", "element"),
+        F.posexplode(payload.elements_or_object("payload")).alias("pos", "__text"),
     )
-    v = payload.parse_element("element")
-    return rows.select("response_id", "pos", "start_date", *payload.typed_fields(v, fields))
+    rows = landed.parsed_elements(rows)
+    return rows.select("response_id", "pos", "start_date", *payload.typed_fields(F.col("element"), fields))
 
 
 def sales_rows(opened: DataFrame, default_loyalty: bool = True,
@@ -50,8 +50,8 @@ def site_sales_rows(opened: DataFrame, default_loyalty: bool = True,
                     keep: tuple[str, ...] = ("response_id", "start_date")) -> DataFrame:
     """Sales objects inside the ``result`` arrays of loadable site responses."""
     parts = landed.site_parts(opened, list(keep))
-    rows = parts.select(*keep, "part", F.posexplode("result").alias("pos", "element"))
-    rows = rows.withColumn("element", payload.parse_element("element"))
+    rows = parts.select(*keep, "part", F.posexplode("result").alias("pos", "__text"))
+    rows = landed.parsed_elements(rows)
     return _typed_sales(rows, list(keep) + ["part", "pos"], default_loyalty)
 
 

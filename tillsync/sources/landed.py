@@ -106,9 +106,18 @@ def elements(opened: DataFrame, keep: list[str]) -> DataFrame:
     element without a separate filter.
     """
     rows = opened.select(
-        *keep, F.posexplode(payload.array_elements("payload")).alias("pos", "element")
+        *keep, F.posexplode(payload.array_elements("payload")).alias("pos", "__text")
     )
-    return rows.withColumn("element", payload.parse_element("element"))
+    return parsed_elements(rows)
+
+
+def parsed_elements(rows: DataFrame, text: str = "__text") -> DataFrame:
+    """Replace element texts by their VARIANT, parsed exactly once per element.
+
+    Every typed field reads the parsed element; produced by a one-row
+    generator, the VARIANT is not re-parsed for each field that reads it.
+    """
+    return _once(rows, element=payload.parse_element(text)).drop(text)
 
 
 def site_parts(opened: DataFrame, keep: list[str]) -> DataFrame:
