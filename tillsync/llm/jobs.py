@@ -13,8 +13,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsync.llm.decontamination import contaminated
 from tillsync.llm.lines import LineIndex, without_repeated_lines
 from tillsync.llm.packing import packed
+from tillsync.llm.quality import judged
 from tillsync.llm.sharding import sharded
 
 
@@ -52,3 +54,18 @@ def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
     shards = sharded(table(spark, tables, "documents"), ["lang", "source", "n_chars"], shards=24)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of each document and the verdict of the quality rules, with cutoffs by language."""
+    verdicts = judged(table(spark, tables, "documents"), table(spark, tables, "labels"), stratum="lang")
+    return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           "base_failed", "kept")
+
+
+def find_benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's words inside passages of benchmark items."""
+    found = contaminated(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+    listed = F.array_join("items", ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(listed.cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

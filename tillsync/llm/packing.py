@@ -5,9 +5,11 @@ from __future__ import annotations
 import bisect
 import os
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -18,27 +20,43 @@ from tillsync.llm.staging import own_columns, positions, staged, table_batches
 
 # Words whose ids a worker remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 1 << 20
+# What may follow a word as a piece of its own; an apostrophe can belong to a contraction.
+PUNCTUATION = ".,;:!?#$%&*"
 # Separators that Python takes for white space and the tokenizer does not.
 ODD_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
+class ByteCharacters(dict):
+    """For ``str.translate``: each character as the byte-level alphabet of tokenizers writes it."""
+
+    def __missing__(self, code: int) -> str:
+        from tokenizers import pre_tokenizers
+
+        level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self[code] = level.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
 class WordIds(dict):
-    """Token ids of white-space separated words as little-endian 32-bit numbers, each encoded once.
+    """Token ids of white-space separated words as 32-bit numbers, each encoded once.
 
-    Valid for tokenizers that never join text across white space.
+    For byte-level tokenizers that lower-case, never join text across white
+    space, and keep letters and punctuation apart.
     """
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.model, self.characters = tokenizer, tokenizer.model, ByteCharacters()
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".,!" and word[-2].isalnum() and word.isascii():
-            ids = self[word[:-1]] + self[word[-1]]  # punctuation is a piece of its own
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
-        elif word.isascii() and word.isalpha():
-            ids = np.array([t.id for t in self.model.tokenize(word)], dtype="<u4").tobytes()
+        core = word.rstrip(PUNCTUATION)
+        if core and len(core) < len(word) and core[-1].isalnum():
+            ids = self[core] + self[word[len(core):]]
+        elif word.isalpha() and is_normalized("NFC", word) and (lower := word.lower()).isalpha() and "\u03a3" not in word:
+            if lower != word:
+                ids = self[lower]
+            else:
+                ids = array("I", [t.id for t in self.model.tokenize(word.translate(self.characters))]).tobytes()
         else:
             ids = self.encoded(word)
         if len(self) >= REMEMBERED_WORDS:
@@ -47,7 +65,7 @@ class WordIds(dict):
         return ids
 
     def encoded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def of_text(self, text: str) -> bytes:
         if any(c in text for c in ODD_SEPARATORS):
