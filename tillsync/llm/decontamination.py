@@ -37,8 +37,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     item is one window.  A document's word is hit if it lies in any
     occurrence of a window.  Words are compared without ASCII case.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` and ``items``, the sorted texts
-    of the distinct ids of items with occurring windows.  A null or empty text has
+    Returns ``doc_id``, ``n_words``, ``n_hit``, ``items``, the sorted texts
+    of the distinct ids of items with occurring windows, and ``text_hash``
+    (Spark's ``xxhash64`` of the text).  A null or empty text has
     no words.  Items without words match nothing, those with a null id count as hits
     but are not listed.  Each of several equal rows gets the same result.
     """
@@ -93,4 +94,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
         F.greatest(seen["end"], w["start"] + w["size"]).alias("end")), lambda seen: seen["n"])
     return counted.join(hits, same(counted), "left").select(
         "doc_id", "n_words", F.coalesce(covered, F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("__items", F.array().cast("array<string>")).alias("items"))
+        F.coalesce("__items", F.array().cast("array<string>")).alias("items"), F.col("hash").alias("text_hash"))

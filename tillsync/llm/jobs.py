@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsync.llm.decontamination import contaminated
+from tillsync.llm.jaccard import similar_documents
 from tillsync.llm.lines import LineIndex, without_repeated_lines
 from tillsync.llm.packing import packed
+from tillsync.llm.passages import repeated_passages
 from tillsync.llm.quality import judged
 from tillsync.llm.sharding import sharded
 
@@ -69,3 +71,14 @@ def find_benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     listed = F.array_join("items", ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(listed.cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def group_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    found = similar_documents(table(spark, tables, "documents"), words=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
+def find_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of 50 words or more that other documents have too."""
+    return repeated_passages(table(spark, tables, "documents"), words=50, percent=80)
