@@ -143,10 +143,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         *[F.first(c).alias(c) for c in ("size", "prefix", "shared", "weight")]
     ).withColumn("node", F.monotonically_increasing_id()), "shingles")
 
-    postings = nodes.select(F.explode("prefix").alias("shingle"), "node", "size", "shared", "weight")
-    common = (postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("weight", "node", "size", "shared")).alias("centre"))
-              .filter("n > 1"))
-    postings = staged(postings.drop("weight").join(common.drop("n"), "shingle"), "postings")
+    # Shared by the count and the join; most shingles occur once and end here.
+    postings = nodes.select(F.explode("prefix").alias("shingle"), "node").repartition("shingle")
+    common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
+    postings = staged(postings.join(common, "shingle").join(nodes.select("node", "size", "shared", "weight"), "node"), "postings")
+    centre = F.max(F.struct("weight", "node", "size", "shared")).alias("centre")
+    centred = postings.join(postings.groupBy("shingle").agg(centre), "shingle")
 
     def enough(pairs: DataFrame) -> DataFrame:
         """Pairs that share as many shingles of their prefixes as both need."""
@@ -159,13 +161,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     wanted = hopeful.join(nodes, "node").select("node", "example.doc_id", "example.text_hash")
     members = staged(_whole_sets(docs, wanted, words), "shingle-sets")
 
-    stars = staged(enough(postings.filter((F.col("node") != F.col("centre.node")) & similar_size(F.col("size"), F.col("centre.size")))
+    stars = staged(enough(centred.filter((F.col("node") != F.col("centre.node")) & similar_size(F.col("size"), F.col("centre.size")))
                           .select(F.col("node").alias("a"), F.col("centre.node").alias("b"),
                                   F.least("shared", "centre.shared").alias("needed"))), "pairs")
     links = staged(alike(stars, members, percent), "links")
     groups = components(links)
 
-    placed = postings.drop("centre").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = postings.drop("weight").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_ = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     placed = staged(placed.join(open_.select("shingle"), "shingle"), "postings")
     x, y = placed.alias("x"), placed.alias("y")

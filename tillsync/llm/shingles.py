@@ -1,25 +1,38 @@
-"""Hashes of words and of runs of words, computed in tasks."""
+"""Hashes of words and of runs of words, computed in tasks over whole texts at once."""
 
 from __future__ import annotations
 
 import numpy as np
 import xxhash
 
-# Words whose hash a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 1 << 20
+
+def numbers(name: str, count: int) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(f"{name} {i}") for i in range(count)], dtype=np.uint64)
+
+
+# ASCII capitals become small letters, and all ASCII blanks spaces.
+FOLDED = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+BYTES = numbers("byte", 256)
 # One odd factor for each word of a run makes its hash depend on the order.
-FACTORS = np.array([xxhash.xxh3_64_intdigest(str(i)) | 1 for i in range(32)], dtype=np.uint64)
+FACTORS = numbers("factor", 32) | np.uint64(1)
+BASE = int(FACTORS[28])
+BLOCK = 1 << 20
+
 
+class Powers:
+    """Powers of ``BASE`` and of its inverse modulo 2**64, as many as texts have needed."""
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
+    def __init__(self) -> None:
+        self.up = self.down = np.ones(1, dtype=np.uint64)
 
+    def reach(self, count: int) -> None:
+        while len(self.up) < count:
+            size = len(self.up)
+            self.up = np.concatenate([self.up, self.up * np.uint64(pow(BASE, size, 1 << 64))])
+            self.down = np.concatenate([self.down, self.down * np.uint64(pow(BASE, -size, 1 << 64))])
 
-HASHES = WordHashes()
+
+POWERS = Powers()
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -29,9 +42,30 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
-    """Hashes of the words between ASCII blanks, without ASCII case."""
-    words = (text or b"").lower().split()
-    return np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+    """Hashes of the words between ASCII blanks, without ASCII case.
+
+    A word's hash is a polynomial of its bytes, taken from sums over the text;
+    long texts are read in blocks that end at a blank.
+    """
+    text = (text or b"").translate(FOLDED)
+    found, at = [np.empty(0, dtype=np.uint64)], 0
+    while at < len(text):
+        end = len(text)
+        if end - at > BLOCK:
+            end = text.rfind(b" ", at, at + BLOCK) + 1 or text.find(b" ", at + BLOCK) + 1 or len(text)
+        found.append(_block_hashes(np.frombuffer(text, dtype=np.uint8, count=end - at, offset=at)))
+        at = end
+    return np.concatenate(found)
+
+
+def _block_hashes(text: np.ndarray) -> np.ndarray:
+    POWERS.reach(len(text) + 1)
+    blank = np.ones(len(text) + 2, dtype=np.int8)
+    blank[1:-1] = text == 32
+    edges = np.flatnonzero(np.diff(blank))
+    sums = np.zeros(len(text) + 1, dtype=np.uint64)
+    np.cumsum(BYTES[text] * POWERS.up[:len(text)], out=sums[1:])
+    return mixed((sums[edges[1::2]] - sums[edges[::2]]) * POWERS.down[edges[::2]])
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
