@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsync.llm.shingles import run_hashes, word_hashes
@@ -144,24 +144,31 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     ).withColumn("node", F.monotonically_increasing_id()), "shingles")
 
     # Shared by the count and the join; most shingles occur once and end here.
-    postings = nodes.select(F.explode("prefix").alias("shingle"), "node").repartition("shingle")
+    postings = nodes.select(F.posexplode("prefix").alias("place", "shingle"), "node").repartition("shingle")
     common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
     postings = staged(postings.join(common, "shingle").join(nodes.select("node", "size", "shared", "weight"), "node"), "postings")
-    centre = F.max(F.struct("weight", "node", "size", "shared")).alias("centre")
+    centre = F.max(F.struct("weight", "node", "size", "shared", "place")).alias("centre")
     centred = postings.join(postings.groupBy("shingle").agg(centre), "shingle")
 
     def enough(pairs: DataFrame) -> DataFrame:
         """Pairs that share as many shingles of their prefixes as both need."""
         return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("needed").alias("needed")).filter("n >= needed").select("a", "b")
 
-    def similar_size(x, y):
-        return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    def possible(x: str, y: str) -> Column:
+        """Whether two sets can overlap enough, if this is among the first shingles that they share.
+
+        What else they share comes later in the order of both, so of two sets that
+        differ in many rare shingles none is a candidate.
+        """
+        size, place = (lambda c: F.col(f"{c}size")), (lambda c: F.col(f"{c}place"))
+        most = F.least(f"{x}shared", f"{y}shared") + F.least(size(x) - place(x), size(y) - place(y)) - 1
+        return (100 + percent) * most >= percent * (size(x) + size(y))
 
     hopeful = postings.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.first("shared").alias("shared")).filter("n >= shared")
     wanted = hopeful.join(nodes, "node").select("node", "example.doc_id", "example.text_hash")
     members = staged(_whole_sets(docs, wanted, words), "shingle-sets")
 
-    stars = staged(enough(centred.filter((F.col("node") != F.col("centre.node")) & similar_size(F.col("size"), F.col("centre.size")))
+    stars = staged(enough(centred.filter((F.col("node") != F.col("centre.node")) & possible("", "centre."))
                           .select(F.col("node").alias("a"), F.col("centre.node").alias("b"),
                                   F.least("shared", "centre.shared").alias("needed"))), "pairs")
     links = staged(alike(stars, members, percent), "links")
@@ -172,7 +179,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     placed = staged(placed.join(open_.select("shingle"), "shingle"), "postings")
     x, y = placed.alias("x"), placed.alias("y")
     apart = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root"))
-                   & similar_size(F.col("x.size"), F.col("y.size")))
+                   & possible("x.", "y."))
     rest = staged(enough(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
                                       F.least("x.shared", "y.shared").alias("needed"))), "pairs")
     links = links.union(alike(rest, members, percent))
