@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tillsync.operators import typing
 from tillsync.plans import sinks as sink_jobs
 from tillsync.sinks import archive, csv, keyed
 from tillsync.sinks.keyed import Target, key_bucket
@@ -112,3 +113,22 @@ def test_search_index_documents(spark, data_root):
     lines_sql = ADD_DAY_KEY_SQL.replace("SELECT billdate,", f"SELECT {BILL_TIME} AS billdate,", 1)
     sql = f"SELECT *, {SAVINGS} AS savings, 'n' AS tagged FROM ({lines_sql})"
     assert_same(body, duck(tables), sql)
+
+
+@pytest.mark.parametrize("format_", ["parquet", "json"])
+def test_later_columns_and_rows_without_a_key_survive_upserts(spark, tmp_path, format_):
+    target = keyed.Target(str(tmp_path / "table"), format_)
+    schema = "code string, name string, seen timestamp, part int"
+    day = dt.datetime(2024, 1, 1, 0, 0, 0, 123456)
+    first = spark.createDataFrame([("a", None, None, 0), (None, None, None, 0)], schema)
+    later = spark.createDataFrame([("b", "B", day, 0), (None, "x", day, 0), (None, "y", None, 0)], schema)
+    for rows in (first, later, later):
+        keyed.write_to(rows, target, ["code"], "part")
+    found = keyed.read_table(spark, target, first.schema).select("code", "name", "seen").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [("a", None, None), (None, None, None), ("b", "B", day), (None, "x", day), (None, "y", None)], key=str)
+
+
+def test_numbers_and_base64_with_a_line_break_do_not_fit(spark):
+    rows = spark.createDataFrame([("12\n", "YWJj\n")], "n string, b string")
+    assert tuple(rows.select(typing.convert(F.col("n"), "int32"), typing.convert(F.col("b"), "bytes")).first()) == (None, None)

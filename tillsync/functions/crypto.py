@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # Standard Base64 alphabet with at most two '=' of padding, length a multiple
 # of four; anything else is not a Base64 text.
-_STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+_STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 # Characters at or below U+0020 at either end of a value.
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 

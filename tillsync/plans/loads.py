@@ -260,23 +260,27 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
         rows = (payload_rows.inferred_rows(accepted) if infer_columns
                 else payload_rows.record_rows(accepted, payload.SITE_FIELDS)).drop("response_id", "pos")
         batch = _stage(shape.add_row_id(rows).select("id", *rows.columns), wh, dataset, run_id)
-        store, key = batch, ["id"]
+        store, key = batch, ["site_code"]
     elif dataset == "items":
         rows = payload_rows.record_rows(accepted, payload.ITEM_FIELDS)
-        batch = _stage(shape.rename_by_mapping(rows, ITEM_COLUMN_MAP), wh, dataset, run_id)
-        store, key = batch, ["icode"]
+        # The row's offset says which version of an item is the latest; it is not stored.
+        store = _stage(shape.rename_by_mapping(rows, ITEM_COLUMN_MAP | {"row_offset": "row_offset"}), wh, dataset, run_id)
+        batch, key = store.drop("row_offset"), ["icode"]
     else:
         raise ValueError(f"unknown dimension dataset {dataset!r}")
     responses = opened.select(*RESPONSE_COLUMNS, pages.page_accepted().alias("accepted"))
+    latest = keyed.one_per_key(store, key, "row_offset" if "row_offset" in store.columns else None)
+    if dataset == "items":
+        latest = latest.drop("row_offset")
     if wh.store:
-        keyed.write_to(store.withColumn("key_bucket", key_bucket(key)), wh.target("store", dataset), key,
-                       "key_bucket")
+        keyed.write_to(latest.withColumn("key_bucket", key_bucket(key)), wh.target("store", dataset), key,
+                       "key_bucket", unique_keys=True)
     if wh.index:
-        docs = batch.withColumnRenamed("id", "doc_id") if "id" in batch.columns else batch.withColumn(
-            "doc_id", F.col(key[0]))
+        docs = (batch.withColumnRenamed("id", "doc_id") if dataset == "customers"
+                else latest.drop("id").withColumn("doc_id", F.col(key[0])))
         doc_key = ["doc_id"]
         keyed.write_to(docs.withColumn("key_bucket", key_bucket(doc_key)), wh.target("index", dataset, "json"),
-                       doc_key, "key_bucket")
+                       doc_key, "key_bucket", unique_keys=True)
     good = responses.filter("accepted")
     good.select(F.col("request_offset").cast("string").alias("start_offset"),
                 F.col("offset_value").cast("string").alias("last_offset")).write.mode("append").json(

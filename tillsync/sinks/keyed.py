@@ -4,7 +4,8 @@ A keyed table is partitioned by a column that is a function of the key (a
 load day, or a hash bucket of the key), so an upsert touches only the
 partitions its incoming rows fall in:
 
-1. incoming rows are reduced to one per key (the last by ``order_by``);
+1. incoming rows are reduced to one per key (the last by ``order_by``); a row
+   whose key has a null is keyed by its whole content instead;
 2. the touched partitions of the table are read (partition pruning through
    a semi join with the touched partition values) and the rows whose key
    is coming in are dropped (anti join on the key);
@@ -23,15 +24,21 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from tillsync.functions.ids import content_hash
 from tillsync.sinks import paths
 
 FILE_FORMATS = ("parquet", "json", "orc")
+# Files of a table may differ in columns, and JSON text cuts times unless told not to.
+FORMAT_OPTIONS = {"parquet": {"mergeSchema": "true"}, "orc": {"mergeSchema": "true"},
+                  "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
 
 
 @dataclass
@@ -42,18 +49,33 @@ class Target:
     format: str = "parquet"
     options: dict = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self.options = FORMAT_OPTIONS.get(self.format, {}) | self.options
+
 
 def key_bucket(key: Sequence[str], buckets: int = 64) -> Column:
     """Hash bucket of a key, for tables partitioned by key."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
+def lacks_key(key: Sequence[str]) -> Column:
+    return reduce(Column.__or__, [F.col(k).isNull() for k in key])
+
+
 def one_per_key(df: DataFrame, key: Sequence[str], order_by: str | None = None) -> DataFrame:
-    """The last row per key by ``order_by`` (identical copies when no order)."""
+    """The last row per key by ``order_by`` (any, when no order); all different rows without a key."""
+    keyed, unkeyed = df.filter(~lacks_key(key)), df.filter(lacks_key(key)).distinct()
     if order_by is None:
-        return df.dropDuplicates(list(key))
+        return keyed.dropDuplicates(list(key)).unionByName(unkeyed)
     w = Window.partitionBy(*key).orderBy(F.col(order_by).desc())
-    return df.withColumn("__last", F.row_number().over(w)).filter(F.col("__last") == 1).drop("__last")
+    return (keyed.withColumn("__last", F.row_number().over(w)).filter(F.col("__last") == 1).drop("__last")
+            .unionByName(unkeyed))
+
+
+def identity(key: Sequence[str], columns: Sequence[str]) -> Column:
+    """A row's key, or a digest of its content where the key has a null."""
+    content = content_hash([F.col(c) for c in sorted(columns)])
+    return F.struct(*key, F.when(lacks_key(key), content).alias("content"))
 
 
 def clustered(df: DataFrame, partition_by: str) -> DataFrame:
@@ -67,9 +89,18 @@ def clustered(df: DataFrame, partition_by: str) -> DataFrame:
     return df.hint("rebalance", partition_by)
 
 
-def read_table(spark: SparkSession, target: Target) -> DataFrame | None:
+def read_table(spark: SparkSession, target: Target, written: StructType | None = None) -> DataFrame | None:
+    """The table, or None if there is none yet.
+
+    ``written`` has the types of columns that are known; without it a JSON table has
+    only the columns that some row fills.
+    """
     try:
-        return spark.read.format(target.format).options(**target.options).load(target.path)
+        table = spark.read.format(target.format).options(**target.options).load(target.path)
+        if written is None or target.format != "json":
+            return table
+        schema = StructType(written.fields + [f for f in table.schema.fields if f.name not in written.names])
+        return spark.read.format(target.format).options(**target.options).schema(schema).load(target.path)
     except AnalysisException:
         return None
 
@@ -83,7 +114,7 @@ def upsert(df: DataFrame, target: Target, key: Sequence[str], partition_by: str,
     """
     spark = df.sparkSession
     incoming = df if unique_keys else one_per_key(df, key, order_by)
-    existing = read_table(spark, target) if paths.exists(spark, target.path) else None
+    existing = read_table(spark, target, df.schema) if paths.exists(spark, target.path) else None
     writer_opts = dict(target.options)
     if existing is None:
         # First write: one pass over the incoming plan, nothing to merge.
@@ -100,13 +131,16 @@ def upsert(df: DataFrame, target: Target, key: Sequence[str], partition_by: str,
         in_touched = F.col(partition_by).isin(*[v for v in touched if v is not None])
         if None in touched:
             in_touched = in_touched | F.col(partition_by).isNull()
-        kept = existing.filter(in_touched).join(incoming.select(*key), list(key), "left_anti")
-        merged = kept.unionByName(incoming.select(*existing.columns))
+        columns = [c for c in incoming.columns if c in existing.columns and c != partition_by]
+        mine, theirs = identity(key, columns), incoming.select(identity(key, columns).alias("__new"))
+        kept = (existing.filter(in_touched).withColumn("__old", mine)
+                .join(theirs, F.col("__old").eqNullSafe(F.col("__new")), "left_anti").drop("__old"))
+        merged = kept.unionByName(incoming, allowMissingColumns=True)
         staging = posixpath.join(target.path + "_staging", uuid.uuid4().hex)
         clustered(merged, partition_by).write.format(target.format).options(**writer_opts).partitionBy(
             partition_by).save(staging)
         staged = spark.read.format(target.format).options(**target.options).schema(merged.schema).load(staging)
-        (clustered(staged.select(*existing.columns), partition_by).write.format(target.format)
+        (clustered(staged, partition_by).write.format(target.format)
          .options(**writer_opts).option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).mode("overwrite").save(target.path))
         paths.remove_own_folder(spark, staging)
