@@ -20,7 +20,7 @@ OUTER_BLANKS = "\x20\x09\x0a\x0b\x0c\x0d"
 SYMBOLS = "[#*$%&|<>]"
 BINS = 1000  # steps of a share
 # Share of its characters that are symbols; share of its words inside repeated phrases.
-RULES = {"symbols": F.col("n_symbols") / F.col("word_chars"), "repeats": F.col("n_repeat_words") / F.col("n_words")}
+RULES = {"symbols": ("n_symbols", "word_chars"), "repeats": ("n_repeat_words", "n_words")}
 
 
 def split_words(text: Column) -> Column:
@@ -105,7 +105,10 @@ def at_most(k: Column, n: Column, rate: float) -> Column:
     return F.aggregate(F.sequence(k.cast("long"), last, F.lit(-1).cast("long")), start, step, lambda s: s["sum"])
 
 
-def binned(share: Column) -> Column:
+def binned(rule: str) -> Column:
+    """The rule's share in steps; 0 for a document without words."""
+    part, whole = RULES[rule]
+    share = F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
     return F.coalesce(F.floor(share * BINS), F.lit(0)).cast("long")
 
 
@@ -127,7 +130,7 @@ def cutoffs(counts: DataFrame, labels: DataFrame, stratum: str, most_rejected: f
     """
     rate = most_rejected / len(RULES)
     known = labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality").distinct()
-    shares = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), binned(s).alias("bin")) for n, s in RULES.items()]))
+    shares = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), binned(n).alias("bin")) for n in RULES]))
     good, bad = F.col("quality").cast("long"), 1 - F.col("quality").cast("long")
     seen = staged(counts.filter(~F.col("base_failed")).join(known, "doc_id")
                   .select(F.col(stratum).cast("string").alias("stratum"), "quality", shares.alias("s"))
@@ -166,5 +169,5 @@ def judged(docs: DataFrame, labels: DataFrame, stratum: str, keep: list[str] | N
     rest = F.create_map(*[F.lit(x) for item in (shared["__cutoffs"] if shared else {"": 0}).items() for x in item])
     own = counts.join(found.filter("__stratum is not null"), F.col(stratum).cast("string") == F.col("__stratum"), "left")
     limits = F.when(F.col("__stratum").isNull(), rest.cast("map<string,bigint>")).otherwise(F.col("__cutoffs"))
-    failed = reduce(Column.__or__, [F.coalesce(binned(s) >= limits[n], F.lit(False)) for n, s in RULES.items()])
+    failed = reduce(Column.__or__, [F.coalesce(binned(n) >= limits[n], F.lit(False)) for n in RULES])
     return own.withColumn("kept", ~F.col("base_failed") & ~failed).drop("__stratum", "__cutoffs")
