@@ -29,22 +29,20 @@ def consecutive_numbers(df: DataFrame, order: Sequence[str], name: str, partitio
             .drop("__part", "__local", "__base"))
 
 
-def rank_within_groups(df: DataFrame, group: str, name: str, hot_rows: int = 5_000_000,
-                       hot_limit: int = 100_000) -> DataFrame:
+def rank_within_groups(df: DataFrame, group: str, name: str, hot_rows: int = 5_000_000) -> DataFrame:
     """Number the rows of each group 1..n (in no particular order), hot groups split.
 
     Group sizes come from a partial count.  Ordinary groups are numbered by a
     window over the group.  A group above ``hot_rows`` rows is not sent to one
     task: its rows are numbered within each input partition, and each
     partition's block is shifted by the sizes of the blocks before it.
-    There are at most total rows / ``hot_rows`` hot groups; beyond
-    ``hot_limit`` of them the plain window is used throughout.
+    There are at most total rows / ``hot_rows`` hot groups (200,000 in 10**12
+    rows), so their names can be broadcast.
     """
     plain = Window.partitionBy(group).orderBy(F.lit(1))
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__size"))
     hot = sizes.filter(F.col("__size") > hot_rows).select(group)
-    n_hot = hot.limit(hot_limit + 1).count()
-    if n_hot == 0 or n_hot > hot_limit:
+    if hot.isEmpty():
         return df.withColumn(name, F.row_number().over(plain))
     hot = F.broadcast(hot)
     cold = df.join(hot, group, "left_anti").withColumn(name, F.row_number().over(plain))
@@ -55,6 +53,6 @@ def rank_within_groups(df: DataFrame, group: str, name: str, hot_rows: int = 5_0
     before = blocks.select(group, "__part", F.coalesce(F.sum("__n").over(
         Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("__base"))
-    numbered = local.join(F.broadcast(before), [group, "__part"]).withColumn(
+    numbered = local.join(before, [group, "__part"]).withColumn(
         name, (F.col("__base") + F.col("__local")).cast("int")).drop("__part", "__local", "__base")
     return cold.unionByName(numbered)

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from tillsync.operators import bills, cursors, derive, pages, payload_rows, shap
 from tillsync.plans.cursors import AS_OF
 from tillsync.plans.members import ITEM_COLUMN_MAP
 from tillsync.plans.warehouse import Warehouse, fresh_warehouse
-from tillsync.sinks import archive, csv, keyed, loadlog
+from tillsync.sinks import archive, csv, keyed, loadlog, paths
 from tillsync.sinks.keyed import key_bucket
 from tillsync.sources import landed
 from tillsync.plans.reference_sql import BILL_DAY
@@ -75,18 +77,25 @@ def _stage(df: DataFrame, wh: Warehouse, *parts: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _open(spark, tables_dir, wh: Warehouse, run_id: str, secret, dataset=None, kind=None, where=None,
-          extra: dict | None = None) -> DataFrame:
+@contextmanager
+def _opened(spark, tables_dir, wh: Warehouse, run_id: str, secret, dataset=None, kind=None, where=None,
+            extra: dict | None = None) -> Iterator[DataFrame]:
     """Open the batch's responses once and stage them without their sealed bodies.
 
-    Every later step (rows, judgements, rejects) reads the staged copy, so
-    payloads are decrypted once, only the needed columns are read back, and a
-    lost executor recomputes from the staged table instead of the landing.
+    Rows and judgements both read the staged copy, so payloads are decrypted
+    once, only the needed columns are read back, and a lost executor
+    recomputes from the staged table instead of the landing.  The copy holds
+    everything the source sent in clear text, so it is removed at the end of
+    the block; what later steps need is staged inside it.
     """
     opened = landed.landed(spark, tables_dir, _secret(spark, secret), dataset, kind, where)
     for name, expr in (extra or {}).items():
         opened = opened.withColumn(name, expr(opened))
-    return _stage(opened.drop("body", "plaintext"), wh, f"{dataset or kind}_opened", run_id)
+    table = f"{dataset or kind}_opened"
+    try:
+        yield _stage(opened.drop("body", "plaintext"), wh, table, run_id)
+    finally:
+        paths.remove_own_folder(spark, wh.path("batches", table, run_id))
 
 
 def _write_rejects(wh: Warehouse, rejected: DataFrame, run_id: str, name: str) -> None:
@@ -193,6 +202,16 @@ def fan_out_collections(batch: DataFrame, wh: Warehouse) -> None:
     archive.archive_daily_csv(base, wh.path("archive", "collections"), "load_day", keep_day_col=True)
 
 
+def held_days(responses: DataFrame) -> DataFrame:
+    """Days with a rejected response and no good one received after it (``start_date``, ``held``)."""
+    bad = F.col("reason").isNotNull()
+    latest = responses.groupBy("start_date").agg(
+        F.count_if(bad).alias("n_bad"), F.max(F.when(bad, F.col("received_at"))).alias("bad_at"),
+        F.max(F.when(~bad, F.col("received_at"))).alias("good_at"))
+    retried = F.coalesce(F.col("good_at") > F.col("bad_at"), F.lit(False))
+    return latest.filter((F.col("n_bad") > 0) & ~retried).select("start_date", F.lit(True).alias("held"))
+
+
 def load_days(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str = "sales", start=None,
               end=None, secret: str | None = None, every_day: bool = False) -> LoadResult:
     """Load a fact dataset for [start, end) (default: the day at its cursor).
@@ -208,20 +227,19 @@ def load_days(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
         start, end = _resolve_days(spark, tables_dir, wh, dataset, start, end)
         in_range = (F.col("start_date") >= F.lit(start)) & (F.col("start_date") < F.lit(end))
     run_id = uuid.uuid4().hex
-    opened = _open(spark, tables_dir, wh, run_id, secret, dataset, "day", in_range)
     make = sales_batch if dataset == "sales" else collections_batch
-    batch = _stage(make(opened), wh, dataset, run_id)
-    responses = opened.select(*RESPONSE_COLUMNS)
+    with _opened(spark, tables_dir, wh, run_id, secret, dataset, "day", in_range) as opened:
+        batch = _stage(make(opened), wh, dataset, run_id)
+        responses = _stage(opened.select(*RESPONSE_COLUMNS), wh, f"{dataset}_responses", run_id)
     (fan_out_sales if dataset == "sales" else fan_out_collections)(batch, wh)
     per_day = _day_counts(spark, batch, start, end).persist()
     _write_day_audit(wh, dataset, per_day)
     rejected = responses.filter(F.col("reason").isNotNull())
     _write_rejects(wh, rejected, run_id, dataset)
-    # The cursor never passes the first day with a rejected response.
-    first_bad = rejected.agg(F.min("start_date")).first()[0]
-    stop = min(end, first_bad) if first_bad is not None else end
-    entries = per_day.filter(F.col("start_date") < F.lit(stop)).select(
-        F.lit(dataset).alias("dataset"), "start_date", "end_date", F.col("count").alias("row_count"))
+    # A rejected day is logged without a count, which holds the cursor there.
+    entries = per_day.join(held_days(responses), "start_date", "left").select(
+        F.lit(dataset).alias("dataset"), "start_date", "end_date",
+        F.when(F.col("held").isNull(), F.col("count")).alias("row_count"))
     loadlog.append_log(entries, wh.root, run_id)
     per_day.unpersist()
     judged = responses.select("response_id", "dataset", F.col("reason").isNull().alias("accepted"),
@@ -249,26 +267,29 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
         from_offset = loadlog.offset_cursor(spark, state, wh.root, dataset)
     run_id = uuid.uuid4().hex
     where = None if every_page else F.col("request_offset") >= F.lit(from_offset)
-    opened = _open(spark, tables_dir, wh, run_id, secret, dataset, "offset", where)
-    accepted = opened.filter(pages.page_accepted())
-    if dataset == "customers":
-        rows = shape.keep_columns(payload_rows.record_rows(accepted, payload.CUSTOMER_FIELDS))
-        batch = _stage(shape.add_row_id(rows).select("id", "code", "lpcardno"), wh, dataset, run_id)
-        store = shape.fill_null_strings(batch, ["lpcardno"])
-        key = ["id"]
-    elif dataset == "sites":
-        rows = (payload_rows.inferred_rows(accepted) if infer_columns
-                else payload_rows.record_rows(accepted, payload.SITE_FIELDS)).drop("response_id", "pos")
-        batch = _stage(shape.add_row_id(rows).select("id", *rows.columns), wh, dataset, run_id)
-        store, key = batch, ["site_code"]
-    elif dataset == "items":
-        rows = payload_rows.record_rows(accepted, payload.ITEM_FIELDS)
-        # The row's offset says which version of an item is the latest; it is not stored.
-        store = _stage(shape.rename_by_mapping(rows, ITEM_COLUMN_MAP | {"row_offset": "row_offset"}), wh, dataset, run_id)
-        batch, key = store.drop("row_offset"), ["icode"]
-    else:
-        raise ValueError(f"unknown dimension dataset {dataset!r}")
-    responses = opened.select(*RESPONSE_COLUMNS, pages.page_accepted().alias("accepted"))
+    with _opened(spark, tables_dir, wh, run_id, secret, dataset, "offset", where) as opened:
+        accepted = opened.filter(pages.page_accepted())
+        if dataset == "customers":
+            # Ids depend on the response too, so they are the same however pages are split over loads.
+            rows = shape.keep_columns(payload_rows.record_rows(accepted, payload.CUSTOMER_FIELDS),
+                                      ("code", "lpcardno", "response_id"))
+            batch = _stage(shape.add_row_id(rows).select("id", "code", "lpcardno"), wh, dataset, run_id)
+            store = shape.fill_null_strings(batch, ["lpcardno"])
+            key = ["id"]
+        elif dataset == "sites":
+            rows = (payload_rows.inferred_rows(accepted) if infer_columns
+                    else payload_rows.record_rows(accepted, payload.SITE_FIELDS)).drop("response_id", "pos")
+            batch = _stage(shape.add_row_id(rows).select("id", *rows.columns), wh, dataset, run_id)
+            store, key = batch, ["site_code"]
+        elif dataset == "items":
+            rows = payload_rows.record_rows(accepted, payload.ITEM_FIELDS)
+            # The row's offset says which version of an item is the latest; it is not stored.
+            store = _stage(shape.rename_by_mapping(rows, ITEM_COLUMN_MAP | {"row_offset": "row_offset"}), wh, dataset, run_id)
+            batch, key = store.drop("row_offset"), ["icode"]
+        else:
+            raise ValueError(f"unknown dimension dataset {dataset!r}")
+        responses = _stage(opened.select(*RESPONSE_COLUMNS, pages.page_accepted().alias("accepted")), wh,
+                           f"{dataset}_responses", run_id)
     latest = keyed.one_per_key(store, key, "row_offset" if "row_offset" in store.columns else None)
     if dataset == "items":
         latest = latest.drop("row_offset")
@@ -311,18 +332,18 @@ def load_site_catch_up(spark: SparkSession, tables_dir: str, wh: Warehouse, as_o
     """Load lagging sites' sales from kept site responses; move present sites' cursors."""
     run_id = uuid.uuid4().hex
     where = F.col("start_date") < F.lit(as_of) if as_of is not None else None
-    opened = _open(spark, tables_dir, wh, run_id, secret, kind="site", where=where,
-                   extra={"kept": landed.site_presence})
-    kept = opened.filter(F.col("reason").isNull() & F.col("kept"))
-    rows = payload_rows.site_sales_rows(kept)
-    batch = _stage(sales_batch(kept, rows), wh, "site_sales", run_id)
-    reported = _stage(
-        landed.site_parts(kept, ["start_date"]).select(F.explode("site_code").alias("site_code"),
-                                                       F.col("start_date").alias("day")).distinct(),
-        wh, "site_sales_reported", run_id)
-    counts = rows.groupBy("response_id").agg(F.count(F.lit(1)).alias("__n"))
-    responses = opened.join(counts, "response_id", "left").select(
-        *RESPONSE_COLUMNS, "kept", F.coalesce("__n", F.lit(0)).alias("result_rows"))
+    with _opened(spark, tables_dir, wh, run_id, secret, kind="site", where=where,
+                 extra={"kept": landed.site_presence}) as opened:
+        kept = opened.filter(F.col("reason").isNull() & F.col("kept"))
+        rows = payload_rows.site_sales_rows(kept)
+        batch = _stage(sales_batch(kept, rows), wh, "site_sales", run_id)
+        reported = _stage(
+            landed.site_parts(kept, ["start_date"]).select(F.explode("site_code").alias("site_code"),
+                                                           F.col("start_date").alias("day")).distinct(),
+            wh, "site_sales_reported", run_id)
+        counts = rows.groupBy("response_id").agg(F.count(F.lit(1)).alias("__n"))
+        responses = _stage(opened.join(counts, "response_id", "left").select(
+            *RESPONSE_COLUMNS, "kept", F.coalesce("__n", F.lit(0)).alias("result_rows")), wh, "site_sales_responses", run_id)
     if wh.store:
         keyed.write_to(batch, wh.target("store", "sales"), ["id"], "load_day", unique_keys=True)
     per_day = batch.groupBy(F.col("load_day").alias("start_date")).agg(

@@ -49,11 +49,17 @@ def append_log(entries: DataFrame, root: str, run_id: str) -> None:
 
 
 def date_cursor(spark: SparkSession, state: DataFrame, root: str, dataset: str) -> dt.date | None:
-    """Next day to load: the greater of the source cursor and the logged end dates."""
-    stored = state.filter(F.col("dataset") == dataset).select(dates.cursor_date("final_date").alias("d"))
-    logged = read_log(spark, root).filter((F.col("dataset") == dataset) & F.col("site_code").isNull()).select(
-        F.col("end_date").alias("d"))
-    return stored.unionByName(logged).agg(F.max("d")).first()[0]
+    """Next day to load: the greater of the source cursor and the logged end dates.
+
+    A day whose latest entry has no row count is held: it was rejected, and
+    the log does not move the cursor past it, however much is loaded beyond.
+    """
+    stored = state.filter(F.col("dataset") == dataset).agg(F.max(dates.cursor_date("final_date"))).first()[0]
+    days = (read_log(spark, root).filter((F.col("dataset") == dataset) & F.col("site_code").isNull())
+            .groupBy("start_date").agg(F.max("end_date").alias("end_date"),
+                                       F.max_by("row_count", "logged_at").alias("row_count")))
+    logged = days.agg(F.least(F.max("end_date"), F.min(F.when(F.col("row_count").isNull(), F.col("start_date"))))).first()[0]
+    return max((d for d in (stored, logged) if d is not None), default=None)
 
 
 def offset_cursor(spark: SparkSession, state: DataFrame, root: str, dataset: str) -> int:

@@ -68,7 +68,9 @@ def open_responses(df: DataFrame, secret: str) -> DataFrame:
     step2 = _once(step1, plaintext=F.when(F.col("http_status") == 200, crypto.decrypt_text(ciphertext, secret)))
     step3 = _once(step2.withColumn("payload", F.col("plaintext").cast("string")),
                   row_count=payload.array_length("payload").cast("bigint"))
-    envelope_ok = ~is_offset | (F.col("__env_value").isNotNull() & F.col("offset_value").isNotNull())
+    # Numbers and objects are read as text too; only what did not open is parsed again to tell.
+    sealed_text = F.col("plaintext").isNotNull() | payload.field(payload.parse_element("body"), "value", "string").isNotNull()
+    envelope_ok = ~is_offset | (F.col("__env_value").isNotNull() & F.col("offset_value").isNotNull() & sealed_text)
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))
         .when(~envelope_ok, F.lit("envelope"))
