@@ -4,8 +4,8 @@ The load log is an append-only table with one entry per loaded batch:
 ``(dataset, site_code, start_date, end_date, start_offset, last_offset,
 row_count, run_id, logged_at)``, null where a column does not apply.
 Cursors are aggregates over it (the greatest end date or offset), started
-from the source's own cursor table, so they never move backwards and a
-batch only counts once it is logged, which happens after its sinks.
+from the source's own cursor table; a batch only counts once it is logged,
+which happens after its sinks.  A rejected day holds the date cursor.
 """
 
 from __future__ import annotations
