@@ -146,32 +146,31 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # Shared by the count and the join; most shingles occur once and end here.
     postings = nodes.select(F.posexplode("prefix").alias("place", "shingle"), "node").repartition("shingle")
     common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
-    postings = staged(postings.join(common, "shingle").join(nodes.select("node", "size", "shared", "weight"), "node"), "postings")
-    centre = F.max(F.struct("weight", "node", "size", "shared", "place")).alias("centre")
+    postings = staged(postings.join(common, "shingle").join(nodes.select("node", "size", "weight"), "node"), "postings")
+    centre = F.max(F.struct("weight", "node", "size", "place")).alias("centre")
     centred = postings.join(postings.groupBy("shingle").agg(centre), "shingle")
 
-    def enough(pairs: DataFrame) -> DataFrame:
-        """Pairs that share as many shingles of their prefixes as both need."""
-        return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("needed").alias("needed")).filter("n >= needed").select("a", "b")
-
     def possible(x: str, y: str) -> Column:
-        """Whether two sets can overlap enough, if this is among the first shingles that they share.
+        """Whether two sets can overlap enough, if this is the first shingle that they share.
 
-        What else they share comes later in the order of both, so of two sets that
-        differ in many rare shingles none is a candidate.
+        What else they share comes later in the order of both.  The first one is in
+        both prefixes, so every pair that is similar enough passes there.
         """
-        size, place = (lambda c: F.col(f"{c}size")), (lambda c: F.col(f"{c}place"))
-        most = F.least(f"{x}shared", f"{y}shared") + F.least(size(x) - place(x), size(y) - place(y)) - 1
-        return (100 + percent) * most >= percent * (size(x) + size(y))
-
-    hopeful = postings.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.first("shared").alias("shared")).filter("n >= shared")
-    wanted = hopeful.join(nodes, "node").select("node", "example.doc_id", "example.text_hash")
-    members = staged(_whole_sets(docs, wanted, words), "shingle-sets")
-
-    stars = staged(enough(centred.filter((F.col("node") != F.col("centre.node")) & possible("", "centre."))
-                          .select(F.col("node").alias("a"), F.col("centre.node").alias("b"),
-                                  F.least("shared", "centre.shared").alias("needed"))), "pairs")
-    links = staged(alike(stars, members, percent), "links")
+        rest = F.least(*[F.col(f"{c}size") - F.col(f"{c}place") for c in (x, y)])
+        return (100 + percent) * rest >= percent * (F.col(f"{x}size") + F.col(f"{y}size"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` that share as many shingles of their prefixes as both need, and enough of their sets."""
+        x, y = (nodes.select(F.col("node").alias(c), F.struct("prefix", "shared").alias(f"{c}_first")) for c in "ab")
+        both = F.size(F.array_intersect("a_first.prefix", "b_first.prefix"))
+        close = staged(pairs.distinct().join(x, "a").join(y, "b").filter(both >= F.least("a_first.shared", "b_first.shared"))
+                       .select("a", "b"), "pairs")
+        wanted = close.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+        members = staged(_whole_sets(docs, wanted.select("node", "example.doc_id", "example.text_hash"), words), "shingle-sets")
+        return staged(alike(close, members, percent), "links")
+
+    links = linked(centred.filter((F.col("node") != F.col("centre.node")) & possible("", "centre."))
+                   .select(F.col("node").alias("a"), F.col("centre.node").alias("b")))
     groups = components(links)
 
     placed = postings.drop("weight").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -180,9 +179,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     x, y = placed.alias("x"), placed.alias("y")
     apart = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root"))
                    & possible("x.", "y."))
-    rest = staged(enough(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
-                                      F.least("x.shared", "y.shared").alias("needed"))), "pairs")
-    links = links.union(alike(rest, members, percent))
+    links = links.union(linked(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))))
     groups = components(links)
 
     rooted = nodes.select("digest", "node", "example").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
