@@ -32,3 +32,15 @@ def test_held_out_findings(spark):
     judged = judged_findings(found.filter(held_out), model).collect()
     right = sum(r["is_secret"] == (r["doc_id"] % 2 == 0) for r in judged)
     assert len(judged) == 200 and right >= 190
+
+
+def test_every_key_of_a_word_is_found(spark):
+    # Made-up keys, none of them real.
+    one, two, three = "a1" * 12, "Zx9" * 8, "q7W" * 7 + "=="
+    texts = [f"https://example.com/services/notifications/webhook?key={one}&x=1",
+             f'{{"user":"bob","password":"{one}","secret":"{two}"}}',
+             f"Server=db;AccountName=bob;AccountKey={three};Token={two}", f'token = "{one}"', f"see {one}"]
+    found = candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path="doc_id").collect()
+    assert sorted((r["doc_id"], r["found"], r["before"]) for r in found) == sorted([
+        (0, one, "key"), (1, one, "password"), (1, two, "secret"), (2, three, "accountkey"), (2, two, "token"),
+        (3, one, ""), (4, one, "see")])

@@ -18,6 +18,7 @@ from tillsync.llm.quality import split_words
 from tillsync.llm.staging import let
 
 SHAPE = "[A-Za-z0-9+/_=-]{16,}"
+NAMED = "^(.*[^=])=+([^=].{15,})$"
 # Words found in names, paths and placeholders, hardly ever in random strings.
 DICTIONARY = ("access api app auth bearer client commit config data demo dummy example file hash http image index key "
               "login master name null page password path private public sample secret service session sha string "
@@ -30,21 +31,30 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """All strings of 16 or more key characters with a digit among them, one row each.
 
     ``doc_id``, ``word_no``, ``found``, the ``path`` column's value, and the
-    neighbouring words without case and punctuation.  A word holds one
-    candidate at most, its first.  Null texts hold none.
+    neighbouring words without case and punctuation.  A word without blanks,
+    such as an address or compact JSON, may hold several; the name next before
+    each of them in the word counts as its neighbour.  Null texts hold none.
     """
     bare = lambda w: F.regexp_replace(F.lower(F.coalesce(w, F.lit(""))), "[^a-z]+", "")
 
-    def near(words, w, i):
-        inside = F.regexp_extract(w, f"^(.*?){SHAPE}", 1)  # as in key="..." without blanks
+    def near(words, i, run, text_before):
+        named = F.regexp_extract(run, NAMED, 2).rlike("[0-9]")  # as in key=... without quotes
+        inside = F.concat(text_before, F.when(named, F.regexp_extract(run, NAMED, 1)).otherwise(""))
+        name = bare(F.regexp_extract(inside, "([A-Za-z][A-Za-z_-]*)[^A-Za-z]*$", 1))
         return F.struct(
-            i.alias("word_no"), F.regexp_extract(w, SHAPE, 0).alias("found"),
-            F.when(bare(inside) != "", bare(inside)).otherwise(bare(F.get(words, i - 1))).alias("before"),
+            i.alias("word_no"), F.when(named, F.regexp_extract(run, NAMED, 2)).otherwise(run).alias("found"),
+            F.when(name != "", name).otherwise(bare(F.get(words, i - 1))).alias("before"),
             bare(F.get(words, i - 2)).alias("second_before"), bare(F.get(words, i + 1)).alias("after"))
 
-    found = let(split_words(F.col("text")), lambda words: F.filter(
-        F.transform(words, lambda w, i: F.when((F.length(w) >= 16) & F.regexp_extract(w, SHAPE, 0).rlike("[0-9]"),
-                                               near(words, w, i))), lambda x: x.isNotNull()))
+    def inside_word(words, w, i):
+        between = F.split(w, SHAPE, -1)
+        runs = F.transform(F.regexp_extract_all(w, F.lit(SHAPE), F.lit(0)), lambda run, n: F.struct(run.alias("run"), n.alias("n")))
+        return let(between, lambda texts: F.transform(
+            F.filter(runs, lambda x: x["run"].rlike("[0-9]")), lambda x: near(words, i, x["run"], F.get(texts, x["n"]))))
+
+    found = let(split_words(F.col("text")), lambda words: F.flatten(F.filter(
+        F.transform(words, lambda w, i: F.when((F.length(w) >= 16) & w.rlike("[0-9]"), inside_word(words, w, i))),
+        lambda x: x.isNotNull())))
     return docs.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
                        F.explode(found).alias("c")).select("doc_id", "path", "c.*")
 
