@@ -78,6 +78,15 @@ def test_quality_rules_keep_good_documents(spark):
     assert all(kept[i] for i in range(300)) and not any(kept[i] for i in range(300, 360)) and not kept[400]
 
 
+def test_cutoffs_hold_only_where_labels_show_them_safe(spark):
+    """Two languages with few labels each, and one without any whose good documents are full of symbols."""
+    rows = [(i, words(60) if i % 5 else words(60).replace(" ", "$$ "), "ab"[i % 2], int(i % 5 > 0)) for i in range(360)]
+    rows += [(i, words(60).replace(" ", "$$ "), "c", None) for i in range(400, 420)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in judged(docs.drop("quality"), docs.select("doc_id", "quality"), "lang").collect()}
+    assert len(kept) == 380 and all(kept.values())
+
+
 def test_packing(docs, texts):
     json = tokenizer_json()
     ids, odd = word_ids(json), "İstanbul ΑΣ. é it's <|endoftext|> a\x1cb ½ 12,3 ABC;;;'"

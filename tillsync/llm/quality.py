@@ -122,8 +122,8 @@ def cutoffs(counts: DataFrame, labels: DataFrame, stratum: str, most_rejected: f
     strata and rules.  A lower cutoff is tested only after the higher ones
     have passed, which needs no further correction.  So with probability
     1 - ``error`` no stratum loses more than ``most_rejected`` of its good
-    documents to these rules.  Strata with too few labels for any safe cutoff
-    are taken together, as stratum null.
+    documents to these rules.  Strata with too few labels for a safe cutoff
+    have none.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, null unknown).
     Returns ``stratum``, ``rule`` and ``cutoff`` in steps of the share.
@@ -136,17 +136,12 @@ def cutoffs(counts: DataFrame, labels: DataFrame, stratum: str, most_rejected: f
                   .select(F.col(stratum).cast("string").alias("stratum"), "quality", shares.alias("s"))
                   .groupBy("stratum", "s.rule", "s.bin").agg(F.sum(good).alias("good"), F.sum(bad).alias("bad")), "quality")
 
-    one_rule = seen.filter(F.col("rule") == next(iter(RULES))).groupBy("stratum").agg(F.sum("good").alias("n"))
-    tests = (one_rule.count() + 1) * len(RULES)
-    needed = math.log(error / tests) / math.log1p(-rate)
-    large = one_rule.filter(F.col("n") >= needed).select(F.col("stratum").alias("large"))
-    pooled = (seen.join(large, seen["stratum"] == large["large"], "left")
-              .groupBy(F.col("large").alias("stratum"), "rule", "bin").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")))
+    tests = max(seen.select("stratum").distinct().count(), 1) * len(RULES)
 
     part = Window.partitionBy("stratum", "rule")
     beyond = part.orderBy(F.desc("bin"))
-    safe = (pooled.withColumns({"n": F.sum("good").over(part), "lost": F.sum("good").over(beyond),
-                                "found": F.sum("bad").over(beyond), "below": F.lead("bin").over(beyond)})
+    safe = (seen.withColumns({"n": F.sum("good").over(part), "lost": F.sum("good").over(beyond),
+                              "found": F.sum("bad").over(beyond), "below": F.lead("bin").over(beyond)})
             .filter((F.col("lost") < rate * F.col("n")) & (at_most(F.col("lost"), F.col("n"), rate) <= error / tests)))
     # No labelled document lies between a cutoff and the next lower share: the middle is as safe.
     middle = F.ceil((F.col("bin") + F.coalesce("below", "bin")) / 2 + F.lit(0.25))
@@ -158,16 +153,13 @@ def judged(docs: DataFrame, labels: DataFrame, stratum: str, keep: list[str] | N
     """Counts of each document and whether it is ``kept`` by the fixed and the learned rules.
 
     Each row is judged by itself, repeated rows and null ids included.  A
-    null text has no words and is rejected.  A stratum without labels is
-    judged like those with few.
+    null text has no words and is rejected.  Learned cutoffs hold only in the
+    stratum whose own labels show them to be safe; the others have the fixed rules.
     """
     keep = list(dict.fromkeys([*(keep or ["doc_id"]), "doc_id", stratum]))
     counts = staged(measured(docs, keep), "quality")
     found = staged(cutoffs(counts, labels, stratum).groupBy(F.col("stratum").alias("__stratum"))
                    .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("__cutoffs")), "cutoffs")
-    shared = found.filter("__stratum is null").first()
-    rest = F.create_map(*[F.lit(x) for item in (shared["__cutoffs"] if shared else {"": 0}).items() for x in item])
-    own = counts.join(found.filter("__stratum is not null"), F.col(stratum).cast("string") == F.col("__stratum"), "left")
-    limits = F.when(F.col("__stratum").isNull(), rest.cast("map<string,bigint>")).otherwise(F.col("__cutoffs"))
-    failed = reduce(Column.__or__, [F.coalesce(binned(n) >= limits[n], F.lit(False)) for n in RULES])
+    own = counts.join(found, F.col(stratum).cast("string").eqNullSafe(F.col("__stratum")), "left")
+    failed = reduce(Column.__or__, [F.coalesce(binned(n) >= F.col("__cutoffs")[n], F.lit(False)) for n in RULES])
     return own.withColumn("kept", ~F.col("base_failed") & ~failed).drop("__stratum", "__cutoffs")
