@@ -13,6 +13,9 @@ Each module holds one operation on a table of documents (``doc_id``,
 * ``sharding``         shards of equal bytes along the metadata
 * ``chat``             training text of conversations with a loss mask
 * ``secrets``          credentials found by a trained classifier
+* ``spelling``         words with the usual form they are misspelt from
+* ``interactions``     what filters remove alone, together and in any order
+* ``licenses``         licence notices, misspelt ones too
 
 ``jobs`` runs them over a folder of tables.
 """

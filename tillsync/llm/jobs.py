@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsync.llm.decontamination import contaminated
+from tillsync.llm.interactions import filter_interactions, with_copies
 from tillsync.llm.jaccard import similar_documents
+from tillsync.llm.licenses import license_notices
 from tillsync.llm.lines import LineIndex, without_repeated_lines
 from tillsync.llm.packing import packed
 from tillsync.llm.passages import repeated_passages
 from tillsync.llm.quality import judged
 from tillsync.llm.sharding import sharded
+from tillsync.llm.staging import let, staged
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -82,3 +85,41 @@ def group_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of 50 words or more that other documents have too."""
     return repeated_passages(table(spark, tables, "documents"), words=50, percent=80)
+
+
+def audit_filters(spark: SparkSession, tables: str) -> DataFrame:
+    """What five plain filters remove from each source, in every order.
+
+    A: under 50 words.  B: under 65 different ones in 100.  C: over 5 capitals
+    in 100 characters.  D: any of ``#$%&*|``.  E: a copy of another document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+", -1), lambda w: w != "")
+    counts = let(words, lambda w: F.struct(F.size(w).alias("n"), F.size(F.array_distinct(w)).alias("distinct")))
+    capitals = F.char_length(text) - F.char_length(F.regexp_replace(text, "[A-Z]+", ""))
+    checked = staged(table(spark, tables, "documents").select(
+        "doc_id", "source", F.md5(text.cast("binary")).alias("text_hash"), counts.alias("words"),
+        (100 * capitals > 5 * F.char_length(text)).alias("shouts"), text.rlike(r"[#$%&*|]").alias("has_symbols")), "checked")
+    labels = table(spark, tables, "labels").groupBy("doc_id").agg(
+        F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    filters = {"A": F.col("words.n") < 50, "B": 100 * F.col("words.distinct") < 65 * F.col("words.n"),
+               "C": F.col("shouts"), "D": F.col("has_symbols"), "E": F.col("is_copy")}
+    return filter_interactions(with_copies(checked).join(labels, "doc_id", "left"), filters, F.col("source"),
+                               {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1})
+
+
+# The notices whose exact places are counted.
+COUNTED_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+
+
+def scan_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences that documents name: the exact places of three notices, and all labels."""
+    found = license_notices(table(spark, tables, "documents"))
+    exact = F.filter("matches", lambda m: (m["errors"] == 0) & m["notice"].isin(*COUNTED_NOTICES))
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    likeness = F.transform("matches", lambda m: 1 - m["errors"] / F.char_length(m["notice"]))
+    return found.withColumn("exact", exact).select(
+        "doc_id", "n_words", F.size("exact").cast("long").alias("n_base"),
+        F.array_min("exact.first_word").alias("first_word"), F.array_max("exact.first_word").alias("last_word"),
+        labels("exact").alias("base_labels"), labels("matches").alias("labels"),
+        F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"))
