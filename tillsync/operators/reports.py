@@ -163,3 +163,17 @@ def reregistered_members(members: DataFrame) -> DataFrame:
              F.count_distinct("lpcardno").alias("cards"))
         .filter(F.col("rows") > 1)
     )
+
+
+def missing_site_days(lines: DataFrame) -> DataFrame:
+    """Runs of days without a line, between each site's first and last bill day.
+
+    Works on the distinct days of each site: a run is the gap between one day
+    and the next, so no row is made for a missing day.
+    """
+    days = with_bill_day(lines).select("admsite_code", "bill_day").distinct()
+    before = F.lag("bill_day").over(Window.partitionBy("admsite_code").orderBy("bill_day"))
+    gap = F.date_diff("bill_day", "before") - 1
+    return days.withColumn("before", before).filter(gap > 0).select(
+        "admsite_code", F.date_add("before", 1).alias("first_missing"), F.date_sub("bill_day", 1).alias("last_missing"),
+        gap.alias("days"))

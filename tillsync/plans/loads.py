@@ -28,7 +28,6 @@ from tillsync.plans.cursors import AS_OF
 from tillsync.plans.members import ITEM_COLUMN_MAP
 from tillsync.plans.warehouse import Warehouse, fresh_warehouse
 from tillsync.sinks import archive, csv, keyed, loadlog, paths
-from tillsync.sinks.keyed import key_bucket
 from tillsync.sources import landed
 from tillsync.plans.reference_sql import BILL_DAY
 from tillsync.sources.tables import POS_LINE_COLUMNS, read_table
@@ -294,14 +293,11 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
     if dataset == "items":
         latest = latest.drop("row_offset")
     if wh.store:
-        keyed.write_to(latest.withColumn("key_bucket", key_bucket(key)), wh.target("store", dataset), key,
-                       "key_bucket", unique_keys=True)
+        keyed.write_to(latest, wh.target("store", dataset), key, unique_keys=True)
     if wh.index:
         docs = (batch.withColumnRenamed("id", "doc_id") if dataset == "customers"
                 else latest.drop("id").withColumn("doc_id", F.col(key[0])))
-        doc_key = ["doc_id"]
-        keyed.write_to(docs.withColumn("key_bucket", key_bucket(doc_key)), wh.target("index", dataset, "json"),
-                       doc_key, "key_bucket", unique_keys=True)
+        keyed.write_to(docs, wh.target("index", dataset, "json"), ["doc_id"], unique_keys=True)
     good = responses.filter("accepted")
     good.select(F.col("request_offset").cast("string").alias("start_offset"),
                 F.col("offset_value").cast("string").alias("last_offset")).write.mode("append").json(
@@ -354,8 +350,7 @@ def load_site_catch_up(spark: SparkSession, tables_dir: str, wh: Warehouse, as_o
     _write_rejects(wh, bad, run_id, "site_sales")
     moved = cursors.advance_site_cursors(current_site_cursors(spark, tables_dir, wh), reported)
     moved = _stage(moved, wh, "site_cursors", run_id)
-    keyed.write_to(moved.withColumn("key_bucket", key_bucket(["id"])), wh.target("cursors", "sites"), ["id"],
-                   "key_bucket")
+    keyed.write_to(moved, wh.target("cursors", "sites"), ["id"])
     entries = reported.select(F.lit("site_sales").alias("dataset"), "site_code", F.col("day").alias("start_date"),
                               F.date_add("day", 1).alias("end_date"))
     loadlog.append_log(entries, wh.root, run_id)
@@ -553,8 +548,7 @@ def load_incremental_by_offset(spark: SparkSession, tables_dir: str, offset: int
     run_id = uuid.uuid4().hex
     items = read_table(spark, tables_dir, "item_catalog")
     batch = _stage(extract.extract_after_offset(items, offset, next_col="new_offset"), wh, "items", run_id)
-    keyed.write_to(batch.drop("new_offset").withColumn("key_bucket", key_bucket(["itemcode"])),
-                   wh.target("store", "items"), ["itemcode"], "key_bucket")
+    keyed.write_to(batch.drop("new_offset"), wh.target("store", "items"), ["itemcode"], order_by="row_offset")
     entry = batch.agg(F.max("new_offset").alias("last_offset"), F.count(F.lit(1)).alias("row_count")).filter(
         F.col("last_offset").isNotNull())
     loadlog.append_log(entry.select(F.lit("items").alias("dataset"), F.lit(offset).alias("start_offset"),

@@ -13,7 +13,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Defaults of the landed data's configuration; each can be overridden with a
 # session setting of the same name under "tillsync.".
@@ -51,3 +51,10 @@ def work_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job, under the shared work folder."""
     return posixpath.join(work_root(spark), "tillsync", purpose, f"run-{uuid.uuid4().hex}")
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table once to the work folder and read it back, for jobs that use it several times."""
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

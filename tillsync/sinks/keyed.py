@@ -1,44 +1,48 @@
-"""Keyed tables with upsert semantics.
-
-A keyed table is partitioned by a column that is a function of the key (a
-load day, or a hash bucket of the key), so an upsert touches only the
-partitions its incoming rows fall in:
-
-1. incoming rows are reduced to one per key (the last by ``order_by``); a row
-   whose key has a null is keyed by its whole content instead;
-2. the touched partitions of the table are read (partition pruning through
-   a semi join with the touched partition values) and the rows whose key
-   is coming in are dropped (anti join on the key);
-3. the merged partitions are staged, then swapped in with dynamic partition
-   overwrite; untouched partitions are never rewritten.
-
-Writing the same rows again therefore leaves the table unchanged.  Stores
-with native upserts (a Cassandra table, an Elasticsearch index) take the
+"""Keyed tables with upsert semantics, kept as appended versions.
+
+A write adds its rows as new files and never touches existing ones, so it costs
+what it writes, however large the table is.  The reader takes the latest
+version of each key.  :func:`compact` writes the current rows as one version,
+which spares the reader the older ones.
+
+Each write is a folder of data files and, once they are complete, an entry in
+the table's ``_versions`` log: its columns with their types, its key, and the
+entries that it replaces as a whole.  Readers follow the log, so they never see
+half a write, and a write that is repeated changes nothing.  Columns may come,
+go and change their type from one write to the next: the table has all of them,
+each in a type that holds every version of it.
+
+Stores with native upserts (a Cassandra table, an Elasticsearch index) take the
 ``append`` path of :func:`write_to`, where the connector replaces rows by
 primary key or document id.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import NullType, StringType, StructField, StructType
 
 from tillsync.functions.ids import content_hash
+from tillsync.functions.widening import as_type, wider
 from tillsync.sinks import paths
 
 FILE_FORMATS = ("parquet", "json", "orc")
-# Files of a table may differ in columns, and JSON text cuts times unless told not to.
-FORMAT_OPTIONS = {"parquet": {"mergeSchema": "true"}, "orc": {"mergeSchema": "true"},
-                  "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
+FORMAT_OPTIONS = {
+    # JSON text cuts times unless told not to.
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+    # The id names the document and is no part of it.
+    "org.elasticsearch.spark.sql": {"es.mapping.id": "doc_id", "es.mapping.exclude": "doc_id"},
+}
+LOG = "_versions"
 
 
 @dataclass
@@ -53,9 +57,16 @@ class Target:
         self.options = FORMAT_OPTIONS.get(self.format, {}) | self.options
 
 
-def key_bucket(key: Sequence[str], buckets: int = 64) -> Column:
-    """Hash bucket of a key, for tables partitioned by key."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+@dataclass(frozen=True)
+class Version:
+    """One write: where its rows are, what they hold, and which log entries it stands for."""
+
+    entry: str
+    folder: str
+    schema: StructType
+    key: tuple[str, ...]
+    cluster_by: str | None
+    replaces: tuple[str, ...] | None  # None for an upsert beside the others
 
 
 def lacks_key(key: Sequence[str]) -> Column:
@@ -72,87 +83,131 @@ def one_per_key(df: DataFrame, key: Sequence[str], order_by: str | None = None)
             .unionByName(unkeyed))
 
 
-def identity(key: Sequence[str], columns: Sequence[str]) -> Column:
-    """A row's key, or a digest of its content where the key has a null."""
-    content = content_hash([F.col(c) for c in sorted(columns)])
-    return F.struct(*key, F.when(lacks_key(key), content).alias("content"))
+def live_versions(spark: SparkSession, target: Target) -> list[Version]:
+    """The versions a reader needs, in the order they were written; a whole one comes first."""
+    log, covered, found = posixpath.join(target.path, LOG), set(), []
+    for entry in reversed(paths.names(spark, log)):
+        if entry in covered:
+            continue
+        told = json.loads(paths.read_text(spark, posixpath.join(log, entry)))
+        replaces = None if told["replaces"] is None else tuple(told["replaces"])
+        covered.update(replaces or ())
+        found.append(Version(entry, posixpath.join(target.path, told["folder"]), StructType.fromJson(told["schema"]),
+                             tuple(told["key"]), told["cluster_by"], replaces))
+    return sorted(found, key=lambda v: (v.replaces is None, v.entry))
 
 
-def clustered(df: DataFrame, partition_by: str) -> DataFrame:
-    """Cluster rows by their table partition before a partitioned write.
+def add_version(df: DataFrame, target: Target, key: Sequence[str], cluster_by: str | None = None,
+                replaces: Sequence[str] | None = None) -> None:
+    """Write rows with unique keys as a version of their own.
 
-    The rebalance hint lets adaptive execution merge small output
-    partitions and split a hot partition value over several tasks, so a
-    write makes few files per table partition without a single task
-    carrying a skewed day or bucket.
+    Rows are clustered by ``cluster_by``, so that filters on it skip files.
+    Columns of type void, whose values are all null, are only noted in the log.
     """
-    return df.hint("rebalance", partition_by)
+    spark, folder = df.sparkSession, uuid.uuid4().hex
+    rows = df.drop(*[f.name for f in df.schema.fields if isinstance(f.dataType, NullType)])
+    if cluster_by:
+        rows = rows.hint("rebalance", cluster_by).sortWithinPartitions(cluster_by)
+    else:
+        rows = rows.hint("rebalance")
+    rows.write.format(target.format).options(**target.options).save(posixpath.join(target.path, folder))
+    entry = {"folder": folder, "schema": df.schema.jsonValue(), "key": list(key),
+             "cluster_by": cluster_by, "replaces": None if replaces is None else list(replaces)}
+    paths.write_text(spark, posixpath.join(target.path, LOG, f"{time.time_ns():020d}-{folder}.json"), json.dumps(entry))
+
+
+def merged_schema(versions: Sequence[Version]) -> StructType:
+    """All columns in the order they came, each in a type that holds all its versions."""
+    types = {}
+    for version in sorted(versions, key=lambda v: v.entry):
+        for f in version.schema.fields:
+            types[f.name] = wider(types[f.name], f.dataType) if f.name in types else f.dataType
+    return StructType([StructField(n, StringType() if isinstance(t, NullType) else t) for n, t in types.items()])
+
+
+def read_version(spark: SparkSession, target: Target, version: Version, schema: StructType) -> DataFrame:
+    """A version's rows under the columns of the whole table."""
+    held = {f.name: f.dataType for f in version.schema.fields if not isinstance(f.dataType, NullType)}
+    stored = StructType([StructField(n, t) for n, t in held.items()])
+    rows = spark.read.format(target.format).options(**target.options).schema(stored).load(version.folder)
+    return rows.select(*[(as_type(F.col(f"`{f.name}`"), held[f.name], f.dataType) if f.name in held
+                          else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
+def current_rows(spark: SparkSession, target: Target, versions: Sequence[Version]) -> DataFrame:
+    """The latest row of each key over the given versions."""
+    schema = merged_schema(versions)
+    read = [read_version(spark, target, v, schema) for v in versions]
+    if len(read) == 1:
+        return read[0]
+    # Rows without a key are told apart by their content, whichever columns their version had.
+    content = F.when(lacks_key(versions[-1].key), content_hash([F.col(f"`{c}`") for c in sorted(schema.names)]))
+    # The clustering column follows from the key; among the keys it lets filters on it reach the files.
+    key = list(dict.fromkeys([*versions[-1].key, *(v.cluster_by for v in versions[-1:] if v.cluster_by)]))
+    read = [df.withColumn("__content", content).withColumn("__version", F.lit(i)) for i, df in enumerate(read)]
+    whole, recent = (read[0], read[1:]) if versions[0].replaces is not None else (None, read)
+    newest = recent[0]
+    if len(recent) > 1:
+        last = Window.partitionBy(*key, "__content").orderBy(F.col("__version").desc())
+        newest = (reduce(DataFrame.unionByName, recent).withColumn("__last", F.row_number().over(last))
+                  .filter(F.col("__last") == 1).drop("__last"))
+    if whole is None:
+        return newest.select(*schema.names)
+    # The large version is neither shuffled by a window nor read in full by a filter on the key.
+    keys = newest.select(*[F.col(k).alias(f"__new_{k}") for k in [*key, "__content"]])
+    same = reduce(Column.__and__, [whole[k].eqNullSafe(keys[f"__new_{k}"]) for k in [*key, "__content"]])
+    return whole.join(keys, same, "left_anti").unionByName(newest).select(*schema.names)
+
+
+def read_table(spark: SparkSession, target: Target) -> DataFrame | None:
+    """The table with one row per key, or None if nothing has been written."""
+    versions = live_versions(spark, target)
+    return current_rows(spark, target, versions) if versions else None
+
+
+def upsert(df: DataFrame, target: Target, key: Sequence[str], cluster_by: str | None = None,
+           order_by: str | None = None, unique_keys: bool = False) -> None:
+    """Insert or replace rows by key in a file table (see module doc).
 
+    ``cluster_by`` is a column that follows from the key, such as a day that
+    readers filter by.  ``unique_keys`` tells that the incoming keys are already
+    unique (content ids, document ids), which saves the shuffle that reduces them.
+    """
+    add_version(df if unique_keys else one_per_key(df, key, order_by), target, key, cluster_by)
 
-def read_table(spark: SparkSession, target: Target, written: StructType | None = None) -> DataFrame | None:
-    """The table, or None if there is none yet.
 
-    ``written`` has the types of columns that are known; without it a JSON table has
-    only the columns that some row fills.
-    """
-    try:
-        table = spark.read.format(target.format).options(**target.options).load(target.path)
-        if written is None or target.format != "json":
-            return table
-        schema = StructType(written.fields + [f for f in table.schema.fields if f.name not in written.names])
-        return spark.read.format(target.format).options(**target.options).schema(schema).load(target.path)
-    except AnalysisException:
-        return None
+def replace(df: DataFrame, target: Target, key: Sequence[str] = ()) -> None:
+    """Make ``df`` the whole table; readers see the old rows until the new ones are complete."""
+    log = paths.names(df.sparkSession, posixpath.join(target.path, LOG))
+    add_version(df, target, key, replaces=log)
 
 
-def upsert(df: DataFrame, target: Target, key: Sequence[str], partition_by: str,
-           order_by: str | None = None, unique_keys: bool = False) -> None:
-    """Insert or replace rows by key in a partitioned file table (see module doc).
+def compact(spark: SparkSession, target: Target, least: int = 2) -> bool:
+    """Write the current rows as one whole version, if ``least`` versions or more are read now.
 
-    ``unique_keys`` tells that the incoming keys are already unique (content
-    ids, document ids), which saves the shuffle that reduces them.
+    Upserts that other jobs commit meanwhile stay as they are, beside it.
+    Replaced files stay too, for readers that have begun; see :func:`unused`.
     """
-    spark = df.sparkSession
-    incoming = df if unique_keys else one_per_key(df, key, order_by)
-    existing = read_table(spark, target, df.schema) if paths.exists(spark, target.path) else None
-    writer_opts = dict(target.options)
-    if existing is None:
-        # First write: one pass over the incoming plan, nothing to merge.
-        (clustered(incoming, partition_by).write.format(target.format).options(**writer_opts)
-         .partitionBy(partition_by).mode("overwrite").save(target.path))
-        return
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Partition values are table metadata (days or buckets), few by nature;
-        # as literals they prune the scan of the existing table statically.
-        touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
-        if not touched:
-            return
-        in_touched = F.col(partition_by).isin(*[v for v in touched if v is not None])
-        if None in touched:
-            in_touched = in_touched | F.col(partition_by).isNull()
-        columns = [c for c in incoming.columns if c in existing.columns and c != partition_by]
-        mine, theirs = identity(key, columns), incoming.select(identity(key, columns).alias("__new"))
-        kept = (existing.filter(in_touched).withColumn("__old", mine)
-                .join(theirs, F.col("__old").eqNullSafe(F.col("__new")), "left_anti").drop("__old"))
-        merged = kept.unionByName(incoming, allowMissingColumns=True)
-        staging = posixpath.join(target.path + "_staging", uuid.uuid4().hex)
-        clustered(merged, partition_by).write.format(target.format).options(**writer_opts).partitionBy(
-            partition_by).save(staging)
-        staged = spark.read.format(target.format).options(**target.options).schema(merged.schema).load(staging)
-        (clustered(staged, partition_by).write.format(target.format)
-         .options(**writer_opts).option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).mode("overwrite").save(target.path))
-        paths.remove_own_folder(spark, staging)
-    finally:
-        incoming.unpersist()
-
-
-def write_to(df: DataFrame, target: Target, key: Sequence[str], partition_by: str,
+    log = paths.names(spark, posixpath.join(target.path, LOG))
+    versions = [v for v in live_versions(spark, target) if v.entry in log]
+    if len(versions) < least:
+        return False
+    last = versions[-1]
+    add_version(current_rows(spark, target, versions), target, last.key, last.cluster_by, replaces=log)
+    return True
+
+
+def unused(spark: SparkSession, target: Target) -> list[str]:
+    """Data folders that no new reader needs, to be removed once earlier ones have ended."""
+    live = {posixpath.basename(v.folder) for v in live_versions(spark, target)}
+    return [posixpath.join(target.path, n) for n in paths.names(spark, target.path) if n != LOG and n not in live]
+
+
+def write_to(df: DataFrame, target: Target, key: Sequence[str], cluster_by: str | None = None,
              order_by: str | None = None, unique_keys: bool = False) -> None:
     """Upsert into a file table, or append through a connector that upserts by key."""
     if target.format in FILE_FORMATS:
-        upsert(df, target, key, partition_by, order_by, unique_keys)
+        upsert(df, target, key, cluster_by, order_by, unique_keys)
     else:
         (df if unique_keys else one_per_key(df, key, order_by)).write.format(target.format).options(**target.options).mode(
             "append").save(target.path or None)
