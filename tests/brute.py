@@ -60,9 +60,9 @@ def open_text(text, secret: str = SECRET) -> bytes | None:
     return openssl_decrypt(raw, secret)
 
 
-def load_responses(tables_dir: str) -> list[dict]:
+def load_responses(tables_dir: str, table: str = "api_responses") -> list[dict]:
     """Distinct landed responses, each opened and judged."""
-    rows = pq.read_table(f"{tables_dir}/api_responses.parquet").to_pylist()
+    rows = [{"kind": "offset"} | r for r in pq.read_table(f"{tables_dir}/{table}.parquet").to_pylist()]
     seen: dict[int, dict] = {}
     for r in rows:
         seen.setdefault(r["response_id"], r)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillsync.functions.widening import number_text
+
 # Keys of a sales line as the source sends them ("toataldiscountamt" is the
 # real, misspelled column name).
 SALES_FIELDS: list[tuple[str, str]] = [
@@ -140,6 +142,35 @@ def field(variant: Column | str, key: str, dtype: str) -> Column:
     return value
 
 
+def value_kind(value: Column) -> Column:
+    """Kind of a JSON value: null, integer, fraction, boolean, text, array or object."""
+    kind = F.schema_of_variant(value)
+    return (F.when(kind == "VOID", "null").when(kind == "BOOLEAN", "boolean").when(kind == "STRING", "text")
+            .when(kind.isin(*_INTEGER_KINDS), "integer").when(kind.startswith("ARRAY"), "array")
+            .when(kind.startswith("OBJECT"), "object").otherwise("fraction"))
+
+
+def type_of_kinds(kinds: set[str]) -> str:
+    """Column type for values of these kinds: void for nulls only, text for a mixture."""
+    held = kinds - {"null"}
+    if not held:
+        return "void"
+    if held <= {"integer", "fraction"}:
+        return "bigint" if held == {"integer"} else "double"
+    return "boolean" if held == {"boolean"} else "string"
+
+
+def sent_value(variant: Column | str, key: str, dtype: str) -> Column:
+    """Value of a key as the given type; under text, values of other kinds are written as text."""
+    value = F.variant_get(_col(variant), _path(key), "variant")
+    if dtype != "string":
+        return F.try_variant_get(value, "$", dtype)
+    kind = value_kind(value)
+    return (F.when(kind == "null", None).when(kind.isin("array", "object"), F.to_json(value))
+            .when(kind == "fraction", number_text(F.try_variant_get(value, "$", "double")))
+            .otherwise(F.try_variant_get(value, "$", "string")))
+
+
 def has_key(variant: Column | str, key: str) -> Column:
     """True when the element object holds the key, even with a JSON null."""
     return F.variant_get(_col(variant), _path(key), "variant").isNotNull()

@@ -61,17 +61,27 @@ def record_rows(opened: DataFrame, fields, keep: tuple[str, ...] = ("response_id
     return rows.select(*keep, "pos", *payload.typed_fields(F.col("element"), fields))
 
 
-def inferred_rows(opened: DataFrame, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
-    """Rows with every key the elements carry as a column, typed by inference.
+def sent_columns(elements: DataFrame) -> dict[str, tuple[list[str], str]]:
+    """Columns for every key that the elements carry, in name order: its spellings and a type.
 
-    The merged schema of all elements comes from one ``schema_of_variant_agg``
-    aggregate (partial per task, so only schemas travel); the elements are
-    then read as that struct.  Columns follow the inferred schema's order.
+    Whole numbers are bigint, numbers with a fraction double; a key with values
+    of several kinds is text, and one with nulls only has type void.  Keys that
+    differ in case only are one column.  Only keys and kinds are aggregated.
     """
-    rows = landed.elements(opened, list(keep))
-    merged = rows.agg(F.schema_of_variant_agg("element")).first()[0]
-    if not merged or not merged.startswith("OBJECT<"):
-        return rows.select(*keep, "pos")
-    struct = "STRUCT<" + merged[len("OBJECT<"):]
-    typed = F.try_variant_get(F.col("element"), "$", struct)
-    return rows.select(*keep, "pos", typed.alias("__row")).select(*keep, "pos", "__row.*")
+    entries = F.map_entries(F.try_variant_get("element", "$", "map<string, variant>"))
+    sent = elements.select(F.explode(entries).alias("e")).groupBy("e.key").agg(
+        F.collect_set(payload.value_kind(F.col("e.value"))).alias("kinds")).collect()
+    columns: dict[str, tuple[list[str], set[str]]] = {}
+    for key, kinds in sorted(sent):
+        spellings, held = columns.setdefault(key.lower(), ([], set()))
+        spellings.append(key)
+        held.update(kinds)
+    return {names[0]: (names, payload.type_of_kinds(kinds)) for names, kinds in sorted(columns.values(), key=lambda c: c[0])}
+
+
+def sent_rows(elements: DataFrame, columns: dict[str, tuple[list[str], str]], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element with the given columns; void ones are text, all null."""
+    def value(names: list[str], dtype: str):
+        return F.coalesce(*[payload.sent_value("element", n, "string" if dtype == "void" else dtype) for n in names])
+
+    return elements.select(*keep, *[value(names, dtype).alias(c) for c, (names, dtype) in columns.items()])

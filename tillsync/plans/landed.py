@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillsync import session
 from tillsync.functions import payload
-from tillsync.operators import bills, pages, payload_rows, shape
+from tillsync.operators import bills, pages, payload_keys, payload_rows, retries, shape
 from tillsync.sources import landed
+from tillsync.sources.tables import read_table
 
 
 def _secret(spark: SparkSession, secret: str | None) -> str:
@@ -120,3 +121,34 @@ def drain_offset_chain(spark: SparkSession, tables_dir: str, dataset: str = "cus
     rows = payload_rows.record_rows(opened.join(steps, "response_id", "left_semi"), payload.CUSTOMER_FIELDS)
     return rows.join(steps, "response_id").select("response_id", "pos", "step", "code", "lpcardno",
                                                   "row_offset")
+
+
+def audit_payload_keys(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Keys that the source sends per dataset, with their value types and since when."""
+    columns = ["dataset", "kind", "response_id", "received_at", "payload"]
+    everything = [landed.landed(spark, tables_dir, _secret(spark, secret), table=t).select(columns)
+                  for t in ("api_responses", "master_pages")]
+    return payload_keys.payload_keys(everything[0].unionByName(everything[1]))
+
+
+def requests_to_repeat(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Requests to the source whose failed answers no later answer has settled."""
+    return retries.requests_to_repeat(landed.landed(spark, tables_dir, _secret(spark, secret)))
+
+
+def stale_customer_pages(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Accepted member pages with codes that stand under a smaller offset elsewhere, with their number.
+
+    Only codes and offsets are written to disk; contact data stays sealed.
+    """
+    opened = landed.landed(spark, tables_dir, _secret(spark, secret), "customers", table="master_pages")
+    rows = landed.elements(opened.filter(pages.page_accepted()), ["response_id", "request_offset", "row_count"])
+    fields = payload.typed_fields("element", [("code", "string"), ("row_offset", "bigint")])
+    rows = session.staged(rows.select("response_id", "request_offset", "row_count", *fields), "customer_codes")
+    members = read_table(spark, tables_dir, "loyalty_members").select("code", "row_offset")
+    first = (rows.select("code", "row_offset").unionByName(members).filter("code is not null")
+             .groupBy("code").agg(F.min("row_offset").alias("first_offset")))
+    repeats = rows.join(first, "code").filter("row_offset > first_offset")
+    return repeats.groupBy("response_id", "request_offset").agg(
+        F.first("row_count").alias("page_rows"), F.count(F.lit(1)).alias("repeat_rows"),
+        F.count_distinct("code").alias("repeat_codes"))

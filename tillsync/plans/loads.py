@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsync import session
 from tillsync.functions import ids, payload
@@ -78,7 +79,7 @@ def _stage(df: DataFrame, wh: Warehouse, *parts: str) -> DataFrame:
 
 @contextmanager
 def _opened(spark, tables_dir, wh: Warehouse, run_id: str, secret, dataset=None, kind=None, where=None,
-            extra: dict | None = None) -> Iterator[DataFrame]:
+            extra: dict | None = None, pages: str = "api_responses") -> Iterator[DataFrame]:
     """Open the batch's responses once and stage them without their sealed bodies.
 
     Rows and judgements both read the staged copy, so payloads are decrypted
@@ -87,7 +88,7 @@ def _opened(spark, tables_dir, wh: Warehouse, run_id: str, secret, dataset=None,
     everything the source sent in clear text, so it is removed at the end of
     the block; what later steps need is staged inside it.
     """
-    opened = landed.landed(spark, tables_dir, _secret(spark, secret), dataset, kind, where)
+    opened = landed.landed(spark, tables_dir, _secret(spark, secret), dataset, kind, where, pages)
     for name, expr in (extra or {}).items():
         opened = opened.withColumn(name, expr(opened))
     table = f"{dataset or kind}_opened"
@@ -175,8 +176,8 @@ def bill_detail_documents(batch: DataFrame) -> DataFrame:
     return picked.select(doc_id.alias("doc_id"), "load_day", *bills.DETAIL_COLUMNS)
 
 
-def fan_out_sales(batch: DataFrame, wh: Warehouse) -> None:
-    """Send a sales batch to the store, the line and bill-detail indexes and the archive."""
+def fan_out_sales(batch: DataFrame, wh: Warehouse, archived: bool = False) -> None:
+    """Send a sales batch to the store, the line and bill-detail indexes and, unless it is ``archived``, the archive."""
     if wh.store:
         keyed.write_to(batch, wh.target("store", "sales"), ["id"], "load_day", unique_keys=True)
     if wh.index:
@@ -185,8 +186,27 @@ def fan_out_sales(batch: DataFrame, wh: Warehouse) -> None:
                        unique_keys=True)
         keyed.write_to(bill_detail_documents(batch), wh.target("index", "bill_details", "json"), ["doc_id"],
                        "load_day", unique_keys=True)
+    if not archived:
+        archive_sales(batch, wh.path("archive", "sales"))
+
+
+def archive_sales(batch: DataFrame, root: str) -> None:
+    """Write the sales lines of each loaded day to the daily archive, without what the store derives."""
     base = batch.drop("savings", "tagged").filter(F.col("load_day").isNotNull())
-    archive.archive_daily_csv(base, wh.path("archive", "sales"), "load_day", keep_day_col=True)
+    archive.archive_daily_csv(base, root, "load_day", keep_day_col=True)
+
+
+def restore_sales(spark: SparkSession, archive_root: str, wh: Warehouse) -> DataFrame:
+    """Rebuild the sales store and both search indexes from the daily archive alone.
+
+    Ids are the archived ones, so restoring again, or loading a day again later,
+    changes nothing.  Cursors and the archive stay as they are.  Returns the store.
+    """
+    archived = StructType([f for f in StructType.fromDDL(sales_batch_schema(spark)).fields if f.name in SALES_COLUMNS[:-2]])
+    rows = csv.read_exact(spark, archive_root, csv.extended(archived, [("year", "int"), ("month", "int"), ("day", "int")]))
+    batch = derive.add_tagged_flag(derive.add_savings(rows)).select(*SALES_COLUMNS)
+    fan_out_sales(_stage(batch, wh, "restored_sales", uuid.uuid4().hex), wh, archived=True)
+    return read_sales_store(spark, wh)
 
 
 def fan_out_collections(batch: DataFrame, wh: Warehouse) -> None:
@@ -250,13 +270,14 @@ def load_days(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
 
 def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str,
                from_offset: int | None = None, secret: str | None = None, every_page: bool = False,
-               infer_columns: bool = False) -> LoadResult:
+               infer_columns: bool = False, table: str = "api_responses") -> LoadResult:
     """Load the accepted offset pages of a dimension dataset after an offset.
 
     With ``every_page`` every landed page of the dataset is judged, those
     without a request offset included (they are never accepted).  With
     ``infer_columns`` site rows keep every key the source sent as a column
-    (types inferred from the payloads) instead of the declared site columns.
+    (types inferred from the payloads) instead of the declared site columns;
+    the store then has the columns of all loads, in types that hold their values.
     """
     if not (wh.store or wh.index):
         # Dimension pages are not archived: with both sinks off nothing would be written.
@@ -266,7 +287,8 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
         from_offset = loadlog.offset_cursor(spark, state, wh.root, dataset)
     run_id = uuid.uuid4().hex
     where = None if every_page else F.col("request_offset") >= F.lit(from_offset)
-    with _opened(spark, tables_dir, wh, run_id, secret, dataset, "offset", where) as opened:
+    unfilled = []
+    with _opened(spark, tables_dir, wh, run_id, secret, dataset, "offset", where, pages=table) as opened:
         accepted = opened.filter(pages.page_accepted())
         if dataset == "customers":
             # Ids depend on the response too, so they are the same however pages are split over loads.
@@ -275,9 +297,17 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
             batch = _stage(shape.add_row_id(rows).select("id", "code", "lpcardno"), wh, dataset, run_id)
             store = shape.fill_null_strings(batch, ["lpcardno"])
             key = ["id"]
+        elif dataset == "sites" and infer_columns:
+            elements = landed.elements(accepted, [])
+            columns = {"row_offset": (["row_offset"], "bigint"), "site_code": (["site_code"], "string")}
+            columns |= payload_rows.sent_columns(elements)
+            unfilled = [c for c, (_, dtype) in columns.items() if dtype == "void"]
+            # The id follows from the site alone, so it stays when columns are added.
+            batch = _stage(payload_rows.sent_rows(elements, columns).withColumn("id", ids.uuid_form(F.md5("site_code"))),
+                           wh, dataset, run_id)
+            store, key = batch, ["site_code"]
         elif dataset == "sites":
-            rows = (payload_rows.inferred_rows(accepted) if infer_columns
-                    else payload_rows.record_rows(accepted, payload.SITE_FIELDS)).drop("response_id", "pos")
+            rows = payload_rows.record_rows(accepted, payload.SITE_FIELDS).drop("response_id", "pos")
             batch = _stage(shape.add_row_id(rows).select("id", *rows.columns), wh, dataset, run_id)
             store, key = batch, ["site_code"]
         elif dataset == "items":
@@ -292,6 +322,7 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
     latest = keyed.one_per_key(store, key, "row_offset" if "row_offset" in store.columns else None)
     if dataset == "items":
         latest = latest.drop("row_offset")
+    latest = latest.withColumns({c: F.lit(None) for c in unfilled})  # later values decide on the type
     if wh.store:
         keyed.write_to(latest, wh.target("store", dataset), key, unique_keys=True)
     if wh.index:
@@ -388,6 +419,22 @@ def sync_sites(spark: SparkSession, tables_dir: str, from_offset: int | None = N
     return load_pages(spark, tables_dir, wh, "sites", from_offset, secret, infer_columns=infer_columns).rows
 
 
+def sync_sites_inferred(spark: SparkSession, tables_dir: str, from_offset: int | None = None,
+                        secret: str | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """The sites store after loading the landed master pages with every key they carry.
+
+    By default a load goes on after the last offset that the warehouse has
+    loaded.  Columns are in name order; page after page or all at once, the
+    store ends the same.
+    """
+    wh = wh or fresh_warehouse(spark, "sync_sites_inferred")
+    if from_offset is None:
+        from_offset = loadlog.offset_cursor(spark, None, wh.root, "sites")
+    load_pages(spark, tables_dir, wh, "sites", from_offset, secret, infer_columns=True, table="master_pages")
+    store = keyed.read_table(spark, wh.target("store", "sites"))
+    return store.select(*[F.col(f"`{c}`") for c in sorted(store.columns)])
+
+
 def sync_items(spark: SparkSession, tables_dir: str, from_offset: int | None = None,
                secret: str | None = None, wh: Warehouse | None = None) -> DataFrame:
     wh = wh or fresh_warehouse(spark, "sync_items")

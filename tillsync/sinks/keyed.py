@@ -117,21 +117,30 @@ def add_version(df: DataFrame, target: Target, key: Sequence[str], cluster_by: s
 
 
 def merged_schema(versions: Sequence[Version]) -> StructType:
-    """All columns in the order they came, each in a type that holds all its versions."""
-    types = {}
+    """All columns in the order they came, each in a type that holds all its versions.
+
+    Names that differ in case only are one column.
+    """
+    columns: dict[str, StructField] = {}
     for version in sorted(versions, key=lambda v: v.entry):
         for f in version.schema.fields:
-            types[f.name] = wider(types[f.name], f.dataType) if f.name in types else f.dataType
-    return StructType([StructField(n, StringType() if isinstance(t, NullType) else t) for n, t in types.items()])
+            known = columns.get(f.name.lower(), f)
+            columns[f.name.lower()] = StructField(min(known.name, f.name), wider(known.dataType, f.dataType))
+    return StructType([StructField(f.name, StringType() if isinstance(f.dataType, NullType) else f.dataType)
+                       for f in columns.values()])
 
 
 def read_version(spark: SparkSession, target: Target, version: Version, schema: StructType) -> DataFrame:
     """A version's rows under the columns of the whole table."""
-    held = {f.name: f.dataType for f in version.schema.fields if not isinstance(f.dataType, NullType)}
-    stored = StructType([StructField(n, t) for n, t in held.items()])
+    stored = StructType([StructField(f.name, f.dataType) for f in version.schema.fields if not isinstance(f.dataType, NullType)])
+    held = {f.name.lower(): f for f in stored.fields}
     rows = spark.read.format(target.format).options(**target.options).schema(stored).load(version.folder)
-    return rows.select(*[(as_type(F.col(f"`{f.name}`"), held[f.name], f.dataType) if f.name in held
-                          else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+    def column(wanted: StructField) -> Column:
+        f = held.get(wanted.name.lower())
+        return as_type(F.col(f"`{f.name}`"), f.dataType, wanted.dataType) if f else F.lit(None).cast(wanted.dataType)
+
+    return rows.select(*[column(f).alias(f.name) for f in schema.fields])
 
 
 def current_rows(spark: SparkSession, target: Target, versions: Sequence[Version]) -> DataFrame:

@@ -62,9 +62,10 @@ def date_cursor(spark: SparkSession, state: DataFrame, root: str, dataset: str)
     return max((d for d in (stored, logged) if d is not None), default=None)
 
 
-def offset_cursor(spark: SparkSession, state: DataFrame, root: str, dataset: str) -> int:
-    """Offset to load after: the greater of the source cursor and logged offsets, else 0."""
-    stored = state.filter(F.col("dataset") == dataset).select(F.col("last_offset").alias("o"))
-    logged = read_log(spark, root).filter(F.col("dataset") == dataset).select(F.col("last_offset").alias("o"))
-    value = stored.unionByName(logged).agg(F.max("o")).first()[0]
+def offset_cursor(spark: SparkSession, state: DataFrame | None, root: str, dataset: str) -> int:
+    """Offset to load after: the greater of the source cursor (if there is one) and logged offsets, else 0."""
+    known = read_log(spark, root).select("dataset", "last_offset")
+    if state is not None:
+        known = known.unionByName(state.select("dataset", "last_offset"))
+    value = known.filter(F.col("dataset") == dataset).agg(F.max("last_offset")).first()[0]
     return int(value) if value is not None else 0

@@ -27,8 +27,13 @@ REPEATED_ID_BROADCAST_LIMIT = 5_000_000
 REJECT_REASONS = ("http_status", "envelope", "decrypt", "json")
 
 
-def read_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "api_responses")
+def read_landed(spark: SparkSession, tables_dir: str, table: str = "api_responses") -> DataFrame:
+    """Landed responses; a table of offset pages alone has no columns for days and sites."""
+    df = read_table(spark, tables_dir, table)
+    if "kind" in df.columns:
+        return df
+    none = {"start_date": "date", "end_date": "date", "site_codes": "array<string>"}
+    return df.withColumns({"kind": F.lit("offset"), **{c: F.lit(None).cast(t) for c, t in none.items()}})
 
 
 def distinct_responses(df: DataFrame, key: str = "response_id",
@@ -81,13 +86,13 @@ def open_responses(df: DataFrame, secret: str) -> DataFrame:
 
 
 def landed(spark: SparkSession, tables_dir: str, secret: str, dataset: str | None = None,
-           kind: str | None = None, where: Column | None = None) -> DataFrame:
+           kind: str | None = None, where: Column | None = None, table: str = "api_responses") -> DataFrame:
     """Distinct landed responses of a dataset and kind, opened with the secret.
 
     Filters on dataset, kind and ``where`` are applied before de-duplication
     and reach the Parquet scan.
     """
-    df = read_landed(spark, tables_dir)
+    df = read_landed(spark, tables_dir, table)
     if dataset is not None:
         df = df.filter(F.col("dataset") == dataset)
     if kind is not None:

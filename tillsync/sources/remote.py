@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 LANDED_DDL = ("response_id bigint, dataset string, kind string, start_date date, end_date date, "
               "request_offset bigint, site_codes array<string>, http_status int, body string, "
               "received_at timestamp")
+REQUEST_COLUMNS = ("dataset", "kind", "start_date", "end_date", "request_offset", "site_codes")
 _FETCHED_DDL = ("dataset string, kind string, start_date date, end_date date, request_offset bigint, "
                 "site_codes array<string>, http_status int, body string, received_at timestamp")
 
@@ -85,7 +86,7 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, partitions: int | None =
             out["received_at"] = times
             yield out
 
-    fetched = requests.repartition(n).mapInPandas(run, _FETCHED_DDL)
+    fetched = requests.select(*REQUEST_COLUMNS).repartition(n).mapInPandas(run, _FETCHED_DDL)
     rid = F.xxhash64("dataset", "kind", "start_date", "request_offset", "site_codes", "received_at")
     return fetched.select(rid.alias("response_id"), *[c for c in fetched.columns])
 
