@@ -25,6 +25,8 @@ CELL_BITS, PART_BITS = 21, 8
 MOST_SHARED = 4
 # Comparing two sets costs as much as this many looks at a candidate.
 COMPARISON = 8
+# Documents whose sets are compared are marked in this many numbers of 64 bits.
+MARK_WORDS = 1 << 18
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -191,14 +193,43 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         (alone | one.eqNullSafe(F.col("first"))).alias("is_first"))
 
 
+def mark() -> Column:
+    return F.xxhash64("doc_id", "text_hash")
+
+
+def _marks(wanted: DataFrame) -> np.ndarray:
+    """Bits at the hashes of the wanted documents, in a table of fixed size.
+
+    More documents set more bits: then more of the others pass too, and the
+    join that follows drops them.
+    """
+    place = F.pmod("mark", F.lit(MARK_WORDS))
+    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(mark, 32), 64) as int))")
+    rows = wanted.select(mark().alias("mark")).groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(MARK_WORDS, dtype=np.int64)
+    marks[rows.column("place").to_numpy()] = rows.column("bits").to_numpy()
+    return marks
+
+
 def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``node`` and its whole sorted set, from the text of one of its documents."""
+    """``node`` and its whole sorted set, from the text of one of its documents.
+
+    Texts are read where they are; only sets of wanted documents are shuffled.
+    """
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(wanted))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            mark = batch.column("mark").to_numpy()
+            marked = marks.value[mark % MARK_WORDS] >> (mark >> 32) % 64 & 1 == 1
+            batch = batch.filter(pa.array(marked))
             whole = [shingle_set(t, words).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(whole, pa.binary())], names=["node", "whole"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(whole, pa.binary())],
+                                             names=["doc_id", "text_hash", "whole"])
 
-    texts = docs.withColumn("text_hash", F.xxhash64("text")).alias("d").join(
-        wanted.alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash")))
-    return texts.select("node", F.col("text").cast("binary").alias("text")).mapInArrow(read, "node long, whole binary")
+    kind = dict(docs.dtypes)["doc_id"]
+    found = (docs.withColumn("text_hash", F.xxhash64("text"))
+             .select("doc_id", "text_hash", mark().alias("mark"), F.col("text").cast("binary").alias("text"))
+             .mapInArrow(read, f"doc_id {kind}, text_hash long, whole binary")).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
+    return found.join(wanted.alias("w"), same).select("node", "whole")
