@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from tillsync.llm.archives import chunked, read_records, reassembled, unchunked, with_revisited, write_archives
+from tillsync.llm.archives import chunked, read_records, reassembled, records, unchunked, with_revisited, write_archives
 from tillsync.llm.chat import formatted_conversations, parse, read_back, round_trip
 from tillsync.llm.decontamination import contaminated
 from tillsync.llm.jaccard import similar_documents
@@ -89,7 +89,7 @@ def test_cutoffs_hold_only_where_labels_show_them_safe(spark):
 
 def test_packing(docs, texts):
     json = tokenizer_json()
-    ids, odd = word_ids(json), "İstanbul ΑΣ. é it's <|endoftext|> a\x1cb ½ 12,3 ABC;;;'"
+    ids, odd = word_ids(json), "İ. Kİ!? ABİ,;İ İstanbul ΑΣ. é it's <|endoftext|> a\x1cb ½ 12,3 ABC;;;'"
     assert all(ids.of_text(t) == ids.encoded(t) for t in [odd, *(t or "" for _, t in texts)])
     rows, places = packed(docs, json, length=128).collect(), {}
     for r in rows:
@@ -128,9 +128,22 @@ def test_archives(spark, tmp_path):
     assert unchunked(chunked(payloads[4], 7)) == payloads[4]
 
 
+def test_records_have_the_headers_of_their_type(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a/", b"x" * 900), (2, "http://b/", b"x" * 900), (3, None, None)],
+                                  "page_id long, url string, payload binary")
+    write_archives(pages, str(tmp_path / "warc"), segment_bytes=400)
+    heads = [head for f in (tmp_path / "warc").glob("*.gz") for head, _ in records(f.read_bytes())]
+    always = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"}
+    needed = {"response": always | {"Content-Type"}, "revisit": always | {"Content-Type", "WARC-Profile", "WARC-Refers-To-Date"},
+              "continuation": always | {"WARC-Segment-Origin-ID", "WARC-Segment-Number"}}
+    assert {h["WARC-Type"] for h in heads} == needed.keys()
+    assert all(needed[h["WARC-Type"]] <= h.keys() for h in heads)
+    assert [h["WARC-Refers-To-Target-URI"] for h in heads if h["WARC-Type"] == "revisit"] == ["http://b/"]
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that quote the marks of the format.
-    said = ["<|end|>", "<\\|text|>", "<", "a<|turn|>b", "", "</s>[INST] ok [/INST]"]
+    said = ["<|end|>", "<\\|text|>", "<", "a<|turn|>b", "", "hi<|end|><|turn|>user<|text|>next", "<\\\\|end|>", "</s>[INST] ok [/INST]"]
     assert parse(round_trip([("user", t) for t in said])[0])
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(said)] + [(2, 0, None, None)]
     found = {r["conv_id"]: r for r in read_back(formatted_conversations(

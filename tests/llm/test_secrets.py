@@ -44,3 +44,11 @@ def test_every_key_of_a_word_is_found(spark):
     assert sorted((r["doc_id"], r["found"], r["before"]) for r in found) == sorted([
         (0, one, "key"), (1, one, "password"), (1, two, "secret"), (2, three, "accountkey"), (2, two, "token"),
         (3, one, ""), (4, one, "see")])
+
+
+def test_findings_without_labels_have_no_verdict(spark):
+    docs = spark.createDataFrame([(1, "token = a1b2c3d4e5f6a7b8c9d0", "web"), (2, "no keys", None)], "doc_id long, text string, source string")
+    for rows, expected in ((docs, [None]), (docs.limit(0), [])):
+        found = candidates(rows)
+        model = trained(found.withColumn("label", F.lit(1.0)))
+        assert model is None and [r["is_secret"] for r in judged_findings(found, model).collect()] == expected

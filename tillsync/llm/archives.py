@@ -13,6 +13,7 @@ import uuid
 import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTrans
 FIELDS = ("type", "record_id", "page_id", "url", "digest", "origin_id", "segment", "total_length")
 HEADERS = ("WARC-Type", "WARC-Record-ID", "WARC-Page-ID", "WARC-Target-URI", "WARC-Payload-Digest",
            "WARC-Segment-Origin-ID", "WARC-Segment-Number", "WARC-Segment-Total-Length")
+# What other readers need besides, by type of record.
+CONTENT_TYPE = "Content-Type: application/http; msgtype=response"
+PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("type string, record_id string, page_id long, url string, digest string, origin_id string, segment int, "
           "total_length long, block binary")
 
@@ -53,28 +57,30 @@ def unchunked(framed: bytes) -> bytes:
         at = end + 4 + size
 
 
-def record(block: bytes, **fields) -> bytes:
-    """One record without the line breaks that end it."""
+def record(block: bytes, *lines: str, **fields) -> bytes:
+    """One record without the line breaks that end it; ``lines`` are further header lines."""
     named = [f"{h}: {fields[f]}" for f, h in zip(FIELDS, HEADERS) if fields.get(f) is not None]
-    return "\r\n".join(["WARC/1.1", *named, f"Content-Length: {len(block)}"]).encode() + BREAK + block
+    return "\r\n".join(["WARC/1.1", *named, *lines, f"Content-Length: {len(block)}"]).encode() + BREAK + block
 
 
-def page_records(page_id: int | None, url: str, payload: bytes, revisit: bool, segment_bytes: int,
-                 chunk_bytes: int) -> Iterator[bytes]:
-    """The records of one page: a revisit, or a response and its continuations."""
-    head = {"record_id": f"<urn:uuid:{uuid.uuid4()}>", "page_id": page_id, "url": " ".join((url or "").split()) or None,
+def page_records(page_id: int | None, url: str, payload: bytes, revisit: bool, full_url: str | None, captured: str,
+                 segment_bytes: int, chunk_bytes: int) -> Iterator[bytes]:
+    """The records of one page: a revisit of the page at ``full_url``, or a response and its continuations."""
+    address, date = lambda url: " ".join((url or "").split()) or None, f"WARC-Date: {captured}"
+    head = {"record_id": f"<urn:uuid:{uuid.uuid4()}>", "page_id": page_id, "url": address(url),
             "digest": f"sha1:{payload_digest(payload)}"}
     if revisit:
-        yield record(HTTP_HEAD, type="revisit", **head)
+        of = [f"WARC-Refers-To-Target-URI: {address(full_url)}"] if address(full_url) else []
+        yield record(HTTP_HEAD, date, CONTENT_TYPE, PROFILE, *of, f"WARC-Refers-To-Date: {captured}", type="revisit", **head)
         return
     block = HTTP_HEAD + chunked(payload, chunk_bytes)
     if len(block) <= segment_bytes:
-        yield record(block, type="response", **head)
+        yield record(block, date, CONTENT_TYPE, type="response", **head)
         return
-    yield record(block[:segment_bytes], type="response", segment=1, **head)
+    yield record(block[:segment_bytes], date, CONTENT_TYPE, type="response", segment=1, **head)
     for number, at in enumerate(range(segment_bytes, len(block), segment_bytes), 2):
         last = at + segment_bytes >= len(block)
-        yield record(block[at:at + segment_bytes], type="continuation", record_id=f"<urn:uuid:{uuid.uuid4()}>",
+        yield record(block[at:at + segment_bytes], date, type="continuation", record_id=f"<urn:uuid:{uuid.uuid4()}>",
                      origin_id=head["record_id"], segment=number, total_length=len(block) if last else None)
 
 
@@ -85,22 +91,23 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segm
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with
     the largest ``page_id`` is written in full, and the others as revisits of it.
     A null payload is empty, a null or empty URL is left out.  Rows that repeat the
-    largest ``page_id`` are written in full as well.
+    largest ``page_id`` are written in full as well.  All records are dated to now.
     """
+    captured = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = own_columns(pages, ["page_id", "url", "payload"]).withColumn("sha", F.sha1("payload"))
     again = staged(pages.filter(F.coalesce(F.octet_length("payload"), F.lit(0)) >= min_revisit_bytes)
                    .groupBy(F.coalesce("sha", F.sha1(F.lit("").cast("binary"))).alias("same"))
-                   .agg(F.max("page_id").alias("full_id"), F.count(F.lit(1)).alias("n"))
-                   .filter("n > 1").select("same", "full_id"), "payloads")
+                   .agg(F.max("page_id").alias("full_id"), F.max_by("url", "page_id").alias("full_url"), F.count(F.lit(1)).alias("n"))
+                   .filter("n > 1").select("same", "full_id", "full_url"), "payloads")
     same = F.coalesce("sha", F.sha1(F.lit("").cast("binary")))
     marked = pages.join(again, same == F.col("same"), "left").select(
         "page_id", "url", "payload",
-        (F.col("full_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("full_id"))).alias("revisit"))
+        (F.col("full_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("full_id"))).alias("revisit"), "full_url")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                made = page_records(row[0], row[1], row[2] or b"", row[3], segment_bytes, chunk_bytes)
+                made = page_records(row[0], row[1], row[2] or b"", *row[3:], captured, segment_bytes, chunk_bytes)
                 yield pa.RecordBatch.from_arrays([pa.array(list(made), pa.binary())], names=["value"])
 
     (marked.mapInArrow(write, "value binary").select(F.col("value").cast("string"))

@@ -45,16 +45,19 @@ def parse(formatted: str) -> list[tuple[str, str, int, int]] | None:
 def round_trip(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[str, str, int, int]]]:
     """Format turns so that reading them back gives the same turns.
 
-    They are first written as they are.  If they don't read back, the turns
-    that hold something like a mark, or an escaped one, are escaped.
+    Each turn is first written as it is and read back alone.  One that comes
+    out otherwise, as it holds marks, whole turns or something escaped, is
+    escaped; if the conversation still differs, all turns are.
     """
-    written = list(turns)
-    for _ in range(2):
-        read = parse(formatted := render(written))
-        if read is not None and [t[:2] for t in read] == turns:
+
+    def same(read: list[tuple[str, str, int, int]] | None, source: list[tuple[str, str]]) -> bool:
+        return read is not None and [t[:2] for t in read] == source
+
+    escaped = [(escape(role), escape(text)) for role, text in turns]
+    mixed = [t if same(parse(render([t])), [t]) else e for t, e in zip(turns, escaped)]
+    for written in (mixed, escaped):
+        if same(read := parse(formatted := render(written)), turns):
             return formatted, read
-        written = [t if parse(render([t])) == [(*t, *s[2:])] else (escape(t[0]), escape(t[1]))
-                   for t in turns for s in (parse(render([t])) or [(None,) * 4])]
     raise ValueError("a conversation does not read back as it was written")
 
 

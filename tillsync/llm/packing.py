@@ -50,7 +50,8 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(PUNCTUATION)
-        if core and len(core) < len(word) and core[-1].isalnum():
+        # Small letters may end in an accent of their own, which joins what follows.
+        if core and len(core) < len(word) and core[-1].lower()[-1].isalnum():
             ids = self[core] + self[word[len(core):]]
         elif word.isalpha() and is_normalized("NFC", word) and (lower := word.lower()).isalpha() and "\u03a3" not in word:
             if lower != word:

@@ -70,19 +70,27 @@ def described(findings: DataFrame) -> DataFrame:
         "known": 1 - known / F.length("found")})
 
 
-def trained(labelled: DataFrame, most_rows: int = 100_000, trees: int = 30, depth: int = 8) -> PipelineModel:
+def trained(labelled: DataFrame, most_rows: int = 100_000, trees: int = 30, depth: int = 8) -> PipelineModel | None:
     """Fit the forest on findings with a ``label`` (1 a credential, 0 not).
 
     At most ``most_rows`` of them are used, chosen by a hash of the finding.
+    Without findings of both labels there is nothing to learn, and no model.
     """
     rows = labelled.filter("label is not null").orderBy(F.xxhash64("found", "before", "doc_id")).limit(most_rows)
+    if rows.select("label").distinct().count() < 2:
+        return None
     words = FeatureHasher(inputCols=TEXTS, outputCol="words", numFeatures=512)
     everything = VectorAssembler(inputCols=[*NUMBERS, "words"], outputCol="features")
     forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.3", seed=7)
     return Pipeline(stages=[words, everything, forest]).fit(described(rows))
 
 
-def judged_findings(findings: DataFrame, model: PipelineModel) -> DataFrame:
-    """All findings with the forest's ``probability`` of being a credential, and ``is_secret``."""
+def judged_findings(findings: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """All findings with the forest's ``probability`` of being a credential, and ``is_secret``.
+
+    Both are null without a model.
+    """
+    if model is None:
+        return findings.withColumns({"probability": F.lit(None).cast("double"), "is_secret": F.lit(None).cast("boolean")})
     scored = model.transform(described(findings)).withColumn("probability", vector_to_array("probability")[1])
     return scored.select(*findings.columns, "probability", (F.col("prediction") == 1).alias("is_secret"))
