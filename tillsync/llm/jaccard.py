@@ -18,15 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsync.llm.shingles import run_hashes, word_hashes
-from tillsync.llm.staging import components, own_columns, staged
+from tillsync.llm.staging import components, own_columns, staged, with_marks
 
 # Frequencies are estimated by counts of this many cells, in parts that tasks sum up.
 CELL_BITS, PART_BITS = 21, 8
 MOST_SHARED = 4
 # Comparing two sets costs as much as this many looks at a candidate.
 COMPARISON = 8
-# Documents whose sets are compared are marked in this many numbers of 64 bits.
-MARK_WORDS = 1 << 18
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -132,10 +130,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     linked with nothing.  Repeated rows and null ids are documents of their own,
     though a null is never the smallest id unless there is no other.
 
-    Documents with equal sets are one node.  Nodes are first compared with one
-    central node for each shingle they share, so that most of a large group is
-    joined by a number of comparisons that grows with its size only.  The
-    candidates that are then still in different groups are all compared.
+    Documents with equal sets are one node.  Each shingle has a central node.
+    Nodes are first compared with the one central node they share most with,
+    then with those of their other shingles that are in different groups still,
+    so that most of a large group is joined by a number of comparisons that
+    grows with its size only.  The candidates that are then left in different
+    groups are all compared.
     """
     docs = own_columns(docs, ["doc_id", "text"])
     found = staged(sets(docs, words, percent), "shingles")
@@ -171,8 +171,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         members = staged(_whole_sets(docs, wanted.select("node", "example.doc_id", "example.text_hash"), words), "shingle-sets")
         return staged(alike(close, members, percent), "links")
 
-    links = linked(centred.filter((F.col("node") != F.col("centre.node")) & possible("", "centre."))
-                   .select(F.col("node").alias("a"), F.col("centre.node").alias("b")))
+    def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        """Those of ``pairs`` whose documents are not in one group yet."""
+        a, b = (groups.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")) for c in "ab")
+        return pairs.join(a, "a", "left").join(b, "b", "left").filter(
+            F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
+
+    # The centre with which a node shares most is tried first; the others, where that did not join them.
+    pairs = staged(centred.filter((F.col("node") != F.col("centre.node")) & possible("", "centre."))
+                   .groupBy(F.col("node").alias("a"), F.col("centre.node").alias("b")).agg(F.count(F.lit(1)).alias("n")), "pairs")
+    links = linked(pairs.groupBy("a").agg(F.max(F.struct("n", "b")).alias("most")).select("a", "most.b"))
+    links = links.union(linked(between_groups(pairs, components(links))))
     groups = components(links)
 
     placed = postings.drop("weight").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -193,43 +202,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         (alone | one.eqNullSafe(F.col("first"))).alias("is_first"))
 
 
-def mark() -> Column:
-    return F.xxhash64("doc_id", "text_hash")
-
-
-def _marks(wanted: DataFrame) -> np.ndarray:
-    """Bits at the hashes of the wanted documents, in a table of fixed size.
-
-    More documents set more bits: then more of the others pass too, and the
-    join that follows drops them.
-    """
-    place = F.pmod("mark", F.lit(MARK_WORDS))
-    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(mark, 32), 64) as int))")
-    rows = wanted.select(mark().alias("mark")).groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    marks = np.zeros(MARK_WORDS, dtype=np.int64)
-    marks[rows.column("place").to_numpy()] = rows.column("bits").to_numpy()
-    return marks
-
-
 def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``node`` and its whole sorted set, from the text of one of its documents.
 
     Texts are read where they are; only sets of wanted documents are shuffled.
     """
-    marks = docs.sparkSession.sparkContext.broadcast(_marks(wanted))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            mark = batch.column("mark").to_numpy()
-            marked = marks.value[mark % MARK_WORDS] >> (mark >> 32) % 64 & 1 == 1
-            batch = batch.filter(pa.array(marked))
             whole = [shingle_set(t, words).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(whole, pa.binary())],
                                              names=["doc_id", "text_hash", "whole"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    found = (docs.withColumn("text_hash", F.xxhash64("text"))
-             .select("doc_id", "text_hash", mark().alias("mark"), F.col("text").cast("binary").alias("text"))
+    likely = with_marks(docs.withColumn("text_hash", F.xxhash64("text")), wanted, ["doc_id", "text_hash"]).filter("is_marked")
+    found = (likely.select("doc_id", "text_hash", F.col("text").cast("binary").alias("text"))
              .mapInArrow(read, f"doc_id {kind}, text_hash long, whole binary")).alias("d")
     same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
     return found.join(wanted.alias("w"), same).select("node", "whole")

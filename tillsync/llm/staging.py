@@ -29,6 +29,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+# Bits that mark rows, in numbers of 64: so many rows at most are broadcast, whatever is marked.
+MARK_NUMBERS = 1 << 18
+
+
+def with_marks(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_marked`` to ``df``: true where ``wanted`` has a row with the same ``keys``.
+
+    By chance it is true for other rows too, the more the larger ``wanted`` is,
+    so an exact join must follow.  It spares that join all unmarked rows, which
+    are told apart where they are, without a shuffle.
+    """
+    mark = F.xxhash64(*keys)
+    place = F.pmod(mark, F.lit(MARK_NUMBERS)).alias("mark_no")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(mark, 32), F.lit(64)).cast("int"))
+    marks = wanted.select(place, bit.alias("mark_bit")).groupBy("mark_no").agg(F.bit_or("mark_bit").alias("mark_bits"))
+    is_marked = F.coalesce(F.col("mark_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return (df.withColumn("mark_no", place).join(F.broadcast(marks), "mark_no", "left")
+            .withColumn("is_marked", is_marked).drop("mark_no", "mark_bits"))
+
+
 def table_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each row its task (``task_no``) and its rank among the task's rows of one ``key_no``."""
     task = TaskContext.get().partitionId()
