@@ -16,17 +16,17 @@ from tillsync.llm.jobs import line_index, table, tokenizer_json
 from tillsync.llm.lines import without_repeated_lines
 from tillsync.llm.packing import packed
 from tillsync.llm.quality import judged
-from tillsync.llm.staging import staged
+from tillsync.llm.staging import staged, with_marks
 
 DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def with_hash(docs: DataFrame) -> DataFrame:
-    return docs.select(*DOCUMENT, F.xxhash64("text").alias("__hash"))
+    return docs.select(*DOCUMENT, F.xxhash64("text").alias("text_hash"))
 
 
 def same_document(docs: DataFrame, found: DataFrame):
-    return docs["doc_id"].eqNullSafe(found["doc_id"]) & (docs["__hash"] == found["text_hash"])
+    return docs["doc_id"].eqNullSafe(found["doc_id"]) & (docs["text_hash"] == found["text_hash"])
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -43,11 +43,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    first = staged(similar_documents(docs, words=5, percent=80).filter("is_first").select("doc_id", "text_hash")
-                   .distinct(), "first-documents")
-    named = with_hash(docs)
-    return (named.join(first, same_document(named, first), "left_semi").dropDuplicates(["doc_id", "__hash"])
-            .select(DOCUMENT))
+    key = ["doc_id", "text_hash"]
+    found = staged(similar_documents(docs, words=5, percent=80).groupBy(key).agg(
+        F.max("is_first").alias("is_first"), F.count(F.lit(1)).alias("copies")), "similar-documents")
+    named = with_marks(with_hash(docs), found.filter("not is_first or copies > 1"), key)
+    # Most documents are like no other and stay where they are.
+    unsure, first = named.filter("is_marked"), found.filter("is_first")
+    kept = unsure.join(first, same_document(unsure, first), "left_semi").dropDuplicates(key)
+    return named.filter("not is_marked").select(DOCUMENT).unionByName(kept.select(DOCUMENT))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
