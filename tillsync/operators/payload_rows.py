@@ -55,10 +55,17 @@ def site_sales_rows(opened: DataFrame, default_loyalty: bool = True,
     return _typed_sales(rows, list(keep) + ["part", "pos"], default_loyalty)
 
 
-def record_rows(opened: DataFrame, fields, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
-    """Rows of loadable responses with the given keys (exact names, absent: null)."""
+def record_rows(opened: DataFrame, fields, keep: tuple[str, ...] = ("response_id",), as_sent: bool = False) -> DataFrame:
+    """Rows of loadable responses with the given keys (exact names, absent: null).
+
+    With ``as_sent`` a value of another kind under a text key, such as a code
+    sent as a number, is kept as its text instead of becoming null.
+    """
     rows = landed.elements(opened, list(keep))
-    return rows.select(*keep, "pos", *payload.typed_fields(F.col("element"), fields))
+    if not as_sent:
+        return rows.select(*keep, "pos", *payload.typed_fields(F.col("element"), fields))
+    read = lambda n, t: payload.sent_value("element", n, t) if t == "string" else payload.field("element", n, t)
+    return rows.select(*keep, "pos", *[read(n, t).alias(n) for n, t in fields])
 
 
 def sent_columns(elements: DataFrame) -> dict[str, tuple[list[str], str]]:

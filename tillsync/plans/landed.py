@@ -51,7 +51,7 @@ def flatten_site_results(spark: SparkSession, tables_dir: str, secret: str | Non
 def keep_columns(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Customer page rows reduced to code and lpcardno, advancing or not."""
     opened = landed.landed(spark, tables_dir, _secret(spark, secret), "customers", "offset")
-    rows = payload_rows.record_rows(opened, payload.CUSTOMER_FIELDS)
+    rows = payload_rows.record_rows(opened, payload.CUSTOMER_FIELDS, as_sent=True)
     return rows.select("response_id", "pos", *shape.keep_columns(rows).columns)
 
 

@@ -292,7 +292,7 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
         accepted = opened.filter(pages.page_accepted())
         if dataset == "customers":
             # Ids depend on the response too, so they are the same however pages are split over loads.
-            rows = shape.keep_columns(payload_rows.record_rows(accepted, payload.CUSTOMER_FIELDS),
+            rows = shape.keep_columns(payload_rows.record_rows(accepted, payload.CUSTOMER_FIELDS, as_sent=True),
                                       ("code", "lpcardno", "response_id"))
             batch = _stage(shape.add_row_id(rows).select("id", "code", "lpcardno"), wh, dataset, run_id)
             store = shape.fill_null_strings(batch, ["lpcardno"])
@@ -307,11 +307,11 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
                            wh, dataset, run_id)
             store, key = batch, ["site_code"]
         elif dataset == "sites":
-            rows = payload_rows.record_rows(accepted, payload.SITE_FIELDS).drop("response_id", "pos")
+            rows = payload_rows.record_rows(accepted, payload.SITE_FIELDS, as_sent=True).drop("response_id", "pos")
             batch = _stage(shape.add_row_id(rows).select("id", *rows.columns), wh, dataset, run_id)
             store, key = batch, ["site_code"]
         elif dataset == "items":
-            rows = payload_rows.record_rows(accepted, payload.ITEM_FIELDS)
+            rows = payload_rows.record_rows(accepted, payload.ITEM_FIELDS, as_sent=True)
             # The row's offset says which version of an item is the latest; it is not stored.
             store = _stage(shape.rename_by_mapping(rows, ITEM_COLUMN_MAP | {"row_offset": "row_offset"}), wh, dataset, run_id)
             batch, key = store.drop("row_offset"), ["icode"]

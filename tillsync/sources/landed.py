@@ -65,7 +65,11 @@ def open_responses(df: DataFrame, secret: str) -> DataFrame:
     (its UTF-8 text), ``row_count`` (elements when the payload is a JSON
     array) and ``reason`` (null for a loadable response).  Each expensive
     step (envelope parse, decryption, array scan) runs once per response.
+
+    Of a key that stands several times in an element, the last value counts.
+    Spark refuses such elements unless its session allows them, which is set here.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     is_offset = F.col("kind") == "offset"
     env = F.when(is_offset, payload.envelope("body"))
     step1 = _once(df, __env_value=env.getField("value"), offset_value=env.getField("offset_value"))
