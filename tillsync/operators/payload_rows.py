@@ -32,10 +32,11 @@ def sales_rows(opened: DataFrame, default_loyalty: bool = True,
     while an explicit JSON null stays null.
     """
     rows = landed.elements(opened, list(keep))
-    return _typed_sales(rows, list(keep) + ["pos"], default_loyalty)
+    return typed_sales(rows, list(keep) + ["pos"], default_loyalty)
 
 
-def _typed_sales(rows: DataFrame, keep: list[str], default_loyalty: bool) -> DataFrame:
+def typed_sales(rows: DataFrame, keep: list[str], default_loyalty: bool = True) -> DataFrame:
+    """The columns ``keep`` and the sales line in each ``element``."""
     v = F.col("element")
     cols = []
     for name, dtype in payload.SALES_FIELDS:
@@ -52,7 +53,7 @@ def site_sales_rows(opened: DataFrame, default_loyalty: bool = True,
     parts = landed.site_parts(opened, list(keep))
     rows = parts.select(*keep, "part", F.posexplode("result").alias("pos", "__text"))
     rows = landed.parsed_elements(rows)
-    return _typed_sales(rows, list(keep) + ["part", "pos"], default_loyalty)
+    return typed_sales(rows, list(keep) + ["part", "pos"], default_loyalty)
 
 
 def record_rows(opened: DataFrame, fields, keep: tuple[str, ...] = ("response_id",), as_sent: bool = False) -> DataFrame:

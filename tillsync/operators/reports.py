@@ -177,3 +177,20 @@ def missing_site_days(lines: DataFrame) -> DataFrame:
     return days.withColumn("before", before).filter(gap > 0).select(
         "admsite_code", F.date_add("before", 1).alias("first_missing"), F.date_sub("bill_day", 1).alias("last_missing"),
         gap.alias("days"))
+
+
+def card_retention(lines: DataFrame) -> DataFrame:
+    """How many loyalty cards buy again, by month of first purchase and months since then.
+
+    Works on the distinct months of each card, of which there are few however
+    many lines a card has.
+    """
+    month = F.trunc("bill_day", "month")
+    active = with_bill_day(lines.filter(F.col("lpcardno").isNotNull())).select("lpcardno", month.alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("lpcardno"))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    cards = active.withColumn("cohort_month", first).groupBy("cohort_month", since.cast("int").alias("months_after")).agg(
+        F.count(F.lit(1)).alias("cards"))
+    # Every card is active in its first month.
+    cohort = F.max(F.when(F.col("months_after") == 0, F.col("cards"))).over(Window.partitionBy("cohort_month"))
+    return cards.withColumn("cohort_cards", cohort).withColumn("retention", F.col("cards") / F.col("cohort_cards"))

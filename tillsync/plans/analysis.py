@@ -1,12 +1,14 @@
-"""Analyses of the sales lines: baskets, gaps in the sales of sites, lines with their masters."""
+"""Analyses of the sales lines: baskets, gaps, forecasts, returning cards, lines with their masters."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsync import session
-from tillsync.operators import baskets, reports
+from tillsync.operators import baskets, forecast, reports
 from tillsync.operators.joins import looked_up
 from tillsync.sinks import keyed
 from tillsync.sinks.keyed import Target
@@ -45,6 +47,17 @@ LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY lpcardno ORDER BY row_offse
            FROM loyalty_members) m ON m.lpcardno = l.lpcardno AND m.n = 1
 """
 
+# Cards of each first month that are active so many months later.
+CARD_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT lpcardno, date_trunc('month', {BILL_DAY}) AS month FROM pos_lines
+           WHERE lpcardno IS NOT NULL AND {BILL_DAY} IS NOT NULL),
+     f AS (SELECT lpcardno, min(month) AS cohort_month FROM a GROUP BY lpcardno),
+     n AS (SELECT cohort_month, count(*) AS cohort_cards FROM f GROUP BY cohort_month)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_after,
+       count(*) AS cards, any_value(n.cohort_cards) AS cohort_cards, count(*) / any_value(n.cohort_cards) AS retention
+FROM a JOIN f USING (lpcardno) JOIN n USING (cohort_month) GROUP BY cohort_month, month
+"""
+
 
 def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often two items are on one bill, and how much more often than by chance."""
@@ -77,3 +90,13 @@ def enrich_sales_lines(spark: SparkSession, tables_dir: str, target: Target | No
     target = target or Target(session.new_folder(spark, "sales_analysis"))
     keyed.replace(rows.select(*POS_LINE_COLUMNS, *added), target)
     return keyed.read_table(spark, target)
+
+
+def card_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the loyalty cards of each month that buy again in later months."""
+    return reports.card_retention(read_table(spark, tables_dir, "pos_lines"))
+
+
+def forecast_site_sales(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 12, 4)) -> DataFrame:
+    """Each site's expected net sales for the four weeks from ``as_of``, to plan stock and staff."""
+    return forecast.forecast_site_sales(read_table(spark, tables_dir, "pos_lines"), as_of)

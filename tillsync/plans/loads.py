@@ -18,13 +18,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsync import session
 from tillsync.functions import ids, payload
-from tillsync.operators import bills, cursors, derive, pages, payload_rows, shape
+from tillsync.operators import bills, cursors, derive, history, pages, payload_rows, shape
 from tillsync.plans.cursors import AS_OF
 from tillsync.plans.members import ITEM_COLUMN_MAP
 from tillsync.plans.warehouse import Warehouse, fresh_warehouse
@@ -147,10 +147,14 @@ def landed_day_span(spark: SparkSession, tables_dir: str, dataset: str) -> tuple
 
 # ----------------------------------------------------------------------------- facts
 
+def sales_lines(rows: DataFrame) -> DataFrame:
+    """Sales lines with what the store derives: load_day, savings and tagged."""
+    return derive.add_tagged_flag(derive.add_savings(rows.withColumn("load_day", F.col("start_date"))))
+
+
 def sales_batch(opened: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Store shape of sales lines: id, load_day, the line, savings and tagged."""
-    rows = payload_rows.sales_rows(opened) if rows is None else rows
-    rows = derive.add_tagged_flag(derive.add_savings(rows.withColumn("load_day", F.col("start_date"))))
+    rows = sales_lines(payload_rows.sales_rows(opened) if rows is None else rows)
     return shape.add_row_id(rows.select(*SALES_COLUMNS[1:])).select(*SALES_COLUMNS)
 
 
@@ -209,6 +213,42 @@ def restore_sales(spark: SparkSession, archive_root: str, wh: Warehouse) -> Data
     return read_sales_store(spark, wh)
 
 
+def backfill_sales_column(spark: SparkSession, tables_dir: str, wh: Warehouse, key: str, secret: str | None = None) -> DataFrame:
+    """Add a key that earlier loads dropped to the sales store, from the landed responses; returns the store.
+
+    Ids follow from a line's content and its rank among equal lines.  So the
+    stored row of a sent value is known by its id, and only rows that get a
+    value are written.  Of equal lines, the first ones get the values in their
+    order, which a second run repeats.  All other values, ids and cursors stay.
+    Keys that the store still lacks are listed under ``audit/sales/unstored_keys``.
+    """
+    target, sent = wh.target("store", "sales"), payload.sent_value("element", key, "string")
+    store = keyed.read_table(spark, target)
+    opened = landed.landed(spark, tables_dir, _secret(spark, secret), "sales", "day", F.col("start_date").isNotNull())
+    elements = landed.elements(opened, ["start_date"])
+
+    names = F.explode(F.map_keys(F.try_variant_get("element", "$", "map<string, variant>")))
+    counts = elements.select(names.alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("elements"))
+    counts.filter(~F.col("key").isin(*store.columns, key)).write.json(wh.path("audit", "sales", "unstored_keys", uuid.uuid4().hex))
+
+    noted = elements.withColumn("sent", sent).filter("sent is not null")
+    rows = sales_lines(payload_rows.typed_sales(noted, ["start_date", "sent"]))
+    content = ids.content_hash([F.col(c) for c in SALES_COLUMNS[1:]])
+    values = rows.select(content.alias("content"), "sent").groupBy("content", "sent").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("content").orderBy("sent").rowsBetween(Window.unboundedPreceding, -1)
+    values = values.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    ranks = F.explode(F.sequence(F.col("start") + 1, F.col("start") + F.col("n")))
+    values = values.select("content", "sent", ranks.alias("rank")).select(ids.ranked_uuid(F.col("content"), F.col("rank")).alias("id"), "sent")
+
+    changed = store.join(values, "id")
+    if key in store.columns:
+        changed = changed.filter(~F.col(f"`{key}`").eqNullSafe(F.col("sent")))
+    changed = _stage(changed.withColumn(key, F.col("sent")).drop("sent"), wh, "sales_backfill", uuid.uuid4().hex)
+    if key not in store.columns or not changed.isEmpty():
+        keyed.write_to(changed, target, ["id"], "load_day", unique_keys=True)
+    return keyed.read_table(spark, target).select(*SALES_COLUMNS, key)
+
+
 def fan_out_collections(batch: DataFrame, wh: Warehouse) -> None:
     if wh.store:
         keyed.write_to(batch, wh.target("store", "collections"), ["id"], "load_day", unique_keys=True)
@@ -268,6 +308,18 @@ def load_days(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
 
 # ----------------------------------------------------------------------------- dimensions
 
+def _finish_pages(wh: Warehouse, responses: DataFrame, run_id: str, dataset: str) -> None:
+    """Write the pages that were not accepted to the reject table, and log the others, which moves the cursor."""
+    rejected = responses.filter(~F.col("accepted")).withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("row_count") == 0, F.lit("empty")).otherwise(
+            F.lit("not_advancing"))))
+    _write_rejects(wh, rejected, run_id, dataset)
+    entries = responses.filter("accepted").select(
+        F.lit(dataset).alias("dataset"), F.col("request_offset").alias("start_offset"),
+        F.col("offset_value").alias("last_offset"), F.col("row_count"))
+    loadlog.append_log(entries, wh.root, run_id)
+
+
 def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str,
                from_offset: int | None = None, secret: str | None = None, every_page: bool = False,
                infer_columns: bool = False, table: str = "api_responses") -> LoadResult:
@@ -333,18 +385,40 @@ def load_pages(spark: SparkSession, tables_dir: str, wh: Warehouse, dataset: str
     good.select(F.col("request_offset").cast("string").alias("start_offset"),
                 F.col("offset_value").cast("string").alias("last_offset")).write.mode("append").json(
         wh.path("audit", dataset, "offsets"))
-    rejected = responses.filter(~F.col("accepted")).withColumn(
-        "reason", F.coalesce("reason", F.when(F.col("row_count") == 0, F.lit("empty")).otherwise(
-            F.lit("not_advancing"))))
-    _write_rejects(wh, rejected, run_id, dataset)
-    entries = good.select(F.lit(dataset).alias("dataset"), F.col("request_offset").alias("start_offset"),
-                          F.col("offset_value").alias("last_offset"), F.col("row_count"))
-    loadlog.append_log(entries, wh.root, run_id)
+    _finish_pages(wh, responses, run_id, dataset)
     judged = responses.select("response_id", "dataset", "accepted",
                               F.when(F.col("accepted"), F.col("row_count")).alias("rows_loaded"))
     return LoadResult(dataset, batch, judged)
 
 
+SITE_STATE = ["site_name", "city", "zone", "status", "opened_on"]
+
+
+def load_site_history(spark: SparkSession, tables_dir: str, wh: Warehouse, from_offset: int | None = None,
+                      secret: str | None = None) -> DataFrame:
+    """Add the versions of outlets in the landed master pages to the history table, and return it.
+
+    By default the load goes on after the last offset it has loaded.  A later
+    page closes an outlet's latest version and never changes older ones, so
+    page after page or all at once, the history ends the same.
+    """
+    if from_offset is None:
+        from_offset = loadlog.offset_cursor(spark, None, wh.root, "site_history")
+    run_id, target = uuid.uuid4().hex, wh.target("history", "sites")
+    where = F.col("request_offset") >= F.lit(from_offset)
+    with _opened(spark, tables_dir, wh, run_id, secret, "sites", "offset", where, pages="master_pages") as opened:
+        rows = payload_rows.record_rows(opened.filter(pages.page_accepted()), payload.SITE_FIELDS, ("received_at",), as_sent=True)
+        stored = keyed.read_table(spark, target)
+        latest = stored.filter("until_offset is null") if stored is not None else None
+        versions = _stage(history.next_versions(rows.filter("site_code is not null"), latest, "site_code", SITE_STATE),
+                          wh, "site_history", run_id)
+        responses = _stage(opened.select(*RESPONSE_COLUMNS, pages.page_accepted().alias("accepted")), wh,
+                           "site_history_responses", run_id)
+    keyed.write_to(versions, target, ["site_code", "version"], unique_keys=True)
+    _finish_pages(wh, responses, run_id, "site_history")
+    return keyed.read_table(spark, target).select("site_code", "version", *SITE_STATE, "from_offset", "until_offset", "received_at")
+
+
 # ----------------------------------------------------------------------------- per-site catch-up
 
 def current_site_cursors(spark: SparkSession, tables_dir: str, wh: Warehouse) -> DataFrame:
@@ -435,6 +509,11 @@ def sync_sites_inferred(spark: SparkSession, tables_dir: str, from_offset: int |
     return store.select(*[F.col(f"`{c}`") for c in sorted(store.columns)])
 
 
+def site_history(spark: SparkSession, tables_dir: str, secret: str | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """Every version of each outlet's master data, which the sites store overwrites."""
+    return load_site_history(spark, tables_dir, wh or fresh_warehouse(spark, "site_history"), secret=secret)
+
+
 def sync_items(spark: SparkSession, tables_dir: str, from_offset: int | None = None,
                secret: str | None = None, wh: Warehouse | None = None) -> DataFrame:
     wh = wh or fresh_warehouse(spark, "sync_items")

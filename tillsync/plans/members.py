@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsync import session
-from tillsync.operators import masking, reports, shape
+from tillsync.operators import links, masking, reports, shape
 from tillsync.sources import extract
 from tillsync.sources.tables import read_table
 
@@ -70,3 +70,8 @@ def rename_by_mapping(spark: SparkSession, tables_dir: str, mapping: dict | None
 def reregistered_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member codes registered more than once; the keyed member table keeps the latest row."""
     return reports.reregistered_members(_members(spark, tables_dir))
+
+
+def link_member_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations that belong to one person, so that each is counted and written to once."""
+    return links.same_person(_members(spark, tables_dir))
