@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsync.llm.shingles import run_hashes, word_hashes
-from tillsync.llm.staging import components, own_columns, staged, with_marks
+from tillsync.llm.staging import own_columns, staged, with_marks
+from tillsync.operators.links import components
 
 # Frequencies are estimated by counts of this many cells, in parts that tasks sum up.
 CELL_BITS, PART_BITS = 21, 8

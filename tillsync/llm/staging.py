@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsync.session import new_folder
+from tillsync.sinks.paths import remove_own_folder
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
@@ -24,6 +27,22 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Stages tables like :func:`staged`, which are removed at the end of the block."""
+    folder, numbers = new_folder(spark, purpose), count()
+
+    def stage(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield stage
+    finally:
+        remove_own_folder(spark, folder)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often it is used."""
     return F.transform(F.array(value), body)[0]
@@ -82,33 +101,6 @@ def positions(ranked: DataFrame, name: str) -> DataFrame:
             .drop("task_no", "rank_no", "start_no"))
 
 
-def components(links: DataFrame, purpose: str = "components") -> DataFrame:
-    """Connected components of ``links`` (``a``, ``b``: longs): ``node``, ``root`` (the smallest node).
-
-    Alternates the two star contractions of Kiveris et al. (2014): every
-    node's larger neighbours, then its smaller ones, are hung on the smallest
-    node it knows.  Each round is two aggregations and joins over the links;
-    a node with very many links is only ever counted, never gathered.
-    Nodes without a link to another are absent.
-    """
-    edges = staged(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), purpose)
-    before = None
-    while True:
-        both = edges.union(edges.select("b", "a")).toDF("a", "b")
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.filter("a <> b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = staged(small.union(least.select("a", F.col("m").alias("b"))).distinct(), purpose)
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        before = now
-
-
 def own_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Only the named columns, so that others of ``df`` can't clash with a job's own."""
     return df.select(*[F.col(f"`{n}`") for n in names])
