@@ -198,3 +198,8 @@ def test_filters_on_the_clustering_column_reach_the_files(spark, tmp_path):
 def test_numbers_and_base64_with_a_line_break_do_not_fit(spark):
     rows = spark.createDataFrame([("12\n", "YWJj\n")], "n string, b string")
     assert tuple(rows.select(typing.convert(F.col("n"), "int32"), typing.convert(F.col("b"), "bytes")).first()) == (None, None)
+
+
+def test_search_index_is_compressed(spark, data_root):
+    files = sink_jobs.write_search_index(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+    assert files and all(f.endswith(".json.gz") for f in files)
