@@ -203,3 +203,9 @@ def test_numbers_and_base64_with_a_line_break_do_not_fit(spark):
 def test_search_index_is_compressed(spark, data_root):
     files = sink_jobs.write_search_index(spark, os.path.join(data_root, "sf0.001")).inputFiles()
     assert files and all(f.endswith(".json.gz") for f in files)
+
+
+def test_evenly_spread_rows_are_written_where_they_are(spark, tmp_path):
+    target = Target(str(tmp_path / "t"))
+    keyed.replace(spark.range(0, 30, 1, 3), target, spread=False)
+    assert len(keyed.read_table(spark, target).inputFiles()) == 3

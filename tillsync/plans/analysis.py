@@ -84,11 +84,12 @@ def enrich_sales_lines(spark: SparkSession, tables_dir: str, target: Target | No
     members = (read_table(spark, tables_dir, "loyalty_members").filter("lpcardno is not null").withColumn("__n", latest)
                .filter("__n = 1").select("lpcardno", F.col("code").alias("member_code"), F.col("created_on").alias("member_since")))
     by = ["billdate", "billno", "icode"]
-    rows = looked_up(lines.withColumn("__site", F.col("admsite_code").cast("string")), sites, "__site", by).drop("__site")
-    rows = looked_up(looked_up(rows, items, "icode", by), members, "lpcardno", by)
+    # The lookups that add the fewest columns come first, as later ones shuffle them too.
+    rows = looked_up(looked_up(lines, members, "lpcardno", by), items, "icode", by)
+    rows = looked_up(rows.withColumn("__site", F.col("admsite_code").cast("string")), sites, "__site", by)
     added = ["itemname", "item_division", "mrp", "site_name", "city", "zone", "member_code", "member_since"]
     target = target or Target(session.new_folder(spark, "sales_analysis"))
-    keyed.replace(rows.select(*POS_LINE_COLUMNS, *added), target)
+    keyed.replace(rows.select(*POS_LINE_COLUMNS, *added), target, spread=False)
     return keyed.read_table(spark, target)
 
 
