@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests import made_up
 from tillsync.operators import typing
 from tillsync.plans import sinks as sink_jobs
 from tillsync.sinks import archive, csv, keyed
@@ -200,8 +201,9 @@ def test_numbers_and_base64_with_a_line_break_do_not_fit(spark):
     assert tuple(rows.select(typing.convert(F.col("n"), "int32"), typing.convert(F.col("b"), "bytes")).first()) == (None, None)
 
 
-def test_search_index_is_compressed(spark, data_root):
-    files = sink_jobs.write_search_index(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+def test_search_index_is_compressed(spark, tmp_path):
+    spark.createDataFrame([made_up.line("B1"), made_up.line("B2")]).write.parquet(f"{tmp_path}/pos_lines.parquet")
+    files = sink_jobs.write_search_index(spark, str(tmp_path)).inputFiles()
     assert files and all(f.endswith(".json.gz") for f in files)
 
 
